@@ -1,0 +1,21 @@
+"""Reference SQL of the queries, for checking them against another engine.
+
+Each ``sql/*.sql`` file states, in plain SQL over the input tables registered
+under their own names, what one query returns. Tests run these statements
+on DuckDB and compare the rows with the Spark result.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+
+
+def reference_sql(name: str) -> str:
+    """The text of ``sql/<name>.sql``."""
+    return (SQL_DIR / f"{name}.sql").read_text()
+
+
+def available() -> list[str]:
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
