@@ -7,14 +7,20 @@ on DuckDB and compare the rows with the Spark result.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
 
 
+_INCLUDE = re.compile(r"\{\{(\w+)\}\}")
+
+
 def reference_sql(name: str) -> str:
-    """The text of ``sql/<name>.sql``."""
-    return (SQL_DIR / f"{name}.sql").read_text()
+    """The text of ``sql/<name>.sql``, where ``{{other}}`` stands for the
+    statement of ``sql/other.sql`` (so shared steps are written once)."""
+    text = (SQL_DIR / f"{name}.sql").read_text().rstrip().rstrip(";")
+    return _INCLUDE.sub(lambda m: "\n" + reference_sql(m.group(1)) + "\n", text)
 
 
 def available() -> list[str]:
