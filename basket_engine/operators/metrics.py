@@ -16,13 +16,13 @@ map task.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basket_engine.functions.columns import count_if, formula_score
+from basket_engine.functions.ordering import ordered_prefix_sums
 
-DEFAULT_BUCKETS = 256
+DEFAULT_BUCKETS = 128
 
 
 def with_formula_score(features: DataFrame) -> DataFrame:
@@ -61,26 +61,7 @@ def cumulative_by_score(hist: DataFrame, cols=("pos", "neg"),
                         n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Add ``cum_<c>`` = sum of ``c`` over all rows with score <= this one
     (ascending), for a table with one row per distinct score."""
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    cuts_row = hist.select(F.percentile_approx("score", probs, 10_000).alias("c")).first()
-    cuts = sorted({float(c) for c in (cuts_row["c"] or []) if c is not None})
-    splits = [float("-inf")] + cuts + [float("inf")]
-    if len(splits) == 2:
-        bucketed = hist.withColumn("_b", F.lit(0.0))
-    else:
-        bucketed = Bucketizer(splits=splits, inputCol="score", outputCol="_b",
-                              handleInvalid="keep").transform(hist)
-    totals = bucketed.groupBy("_b").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
-    over_buckets = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_b", *[F.coalesce(F.sum(f"_t_{c}").over(over_buckets), F.lit(0))
-                                    .alias(f"_o_{c}") for c in cols])
-    # At most n_buckets + 1 rows: a size bound that does not grow with data.
-    inside = (Window.partitionBy("_b").orderBy("score")
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    out = bucketed.join(F.broadcast(offsets), "_b", "inner")
-    return out.select(*hist.columns,
-                      *[(F.col(f"_o_{c}") + F.sum(c).over(inside)).alias(f"cum_{c}")
-                        for c in cols])
+    return ordered_prefix_sums(hist, "score", cols, n_buckets=n_buckets)
 
 
 def roc_auc(scored: DataFrame, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
