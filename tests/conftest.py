@@ -1,3 +1,4 @@
+import datetime
 import math
 import os
 
@@ -53,6 +54,8 @@ def duck_rows(data_dir, sql):
 
 
 def _norm(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
