@@ -226,6 +226,19 @@ def pair_history(orders: DataFrame, prior_lines: DataFrame, train_lines: DataFra
                         F.col("max_prior_ordnum") - F.col("last_prior_ordnum")))
 
 
+def assemble_features(pairs: DataFrame, popularity: DataFrame, products: DataFrame,
+                      max_broadcast_rows: int = 1_000_000) -> DataFrame:
+    """Feature rows of labelled shoppers from pair statistics (with the
+    shopper facts) and product popularity, plus catalogue ids."""
+    catalogue = bounded_broadcast(products.select("product_id", "aisle_id", "department_id"),
+                                  max_broadcast_rows)
+    product_side = popularity.join(catalogue, "product_id", "left")
+    return (pairs.filter(F.col("has_target") == 1)
+            .join(product_side, "product_id", "left")
+            .select(F.col("user_id"), F.col("product_id"), F.col("y").cast("int").alias("y"),
+                    *[F.col(c) for c in FEATURE_COLUMNS[3:]]))
+
+
 def feature_table(orders: DataFrame, prior_lines: DataFrame, train_lines: DataFrame,
                   products: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:
     """The labelled feature table (15 columns, one row per history pair of a
@@ -235,14 +248,7 @@ def feature_table(orders: DataFrame, prior_lines: DataFrame, train_lines: DataFr
     filter, so it is the same whichever shoppers are later kept.
     """
     pairs = pair_history(orders, prior_lines, train_lines)
-    popularity = popularity_from_pairs(pairs)
-    catalogue = bounded_broadcast(products.select("product_id", "aisle_id", "department_id"),
-                                  max_broadcast_rows)
-    product_side = popularity.join(catalogue, "product_id", "left")
-    return (pairs.filter(F.col("has_target") == 1)
-            .join(product_side, "product_id", "left")
-            .select(F.col("user_id"), F.col("product_id"), F.col("y").cast("int").alias("y"),
-                    *[F.col(c) for c in FEATURE_COLUMNS[3:]]))
+    return assemble_features(pairs, popularity_from_pairs(pairs), products, max_broadcast_rows)
 
 
 def sorted_features(df: DataFrame) -> DataFrame:

@@ -46,19 +46,18 @@ def build_session(master: str | None = None, app_name: str = "basket_engine",
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's shared checkpoint folder, setting one only if unset.
+    """Return the session's shared checkpoint folder, choosing one only if unset.
 
     On a cluster ``spark.checkpoint.dir`` names shared storage and is used as
     is. A local session without it gets a fresh folder under the system
     temporary directory, which is only suitable for single-machine runs.
     """
-    current = spark.conf.get(CHECKPOINT_CONF, None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    current = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not current:
         current = tempfile.mkdtemp(prefix="basket-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, current)
-    spark.sparkContext.setCheckpointDir(current)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(current)
     return current
 
 

@@ -14,9 +14,8 @@ TABLES = ("shop_orders", "order_products__prior", "order_products__train", "prod
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     s = build_session(master="local[8]", app_name="basket-tests", shuffle_partitions=8,
-                      extra_conf={"spark.driver.memory": "8g"})
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("ckpt")))
+                      extra_conf={"spark.driver.memory": "8g",
+                                  "spark.checkpoint.dir": str(tmp_path_factory.mktemp("ckpt"))})
     ensure_checkpoint_dir(s)
     yield s
     s.stop()
