@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from basket_engine.functions.columns import count_if, formula_score
 from basket_engine.functions.ordering import ordered_prefix_sums
+from basket_engine.session import ensure_checkpoint_dir
 
 DEFAULT_BUCKETS = 128
 
@@ -64,44 +65,46 @@ def cumulative_by_score(hist: DataFrame, cols=("pos", "neg"),
     return ordered_prefix_sums(hist, "score", cols, n_buckets=n_buckets)
 
 
-def roc_auc(scored: DataFrame, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Exact ROC-AUC, tied positive/negative pairs counting one half.
+def ranking_metrics(scored: DataFrame, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Exact ROC-AUC and average precision from ONE histogram of scores.
 
-    AUC = sum over scores of pos * (negatives below + neg / 2) / (P * N).
+    ROC-AUC = sum over scores of pos * (negatives below + neg / 2) / (P * N),
+    a tied positive/negative pair counting one half. Average precision is
+    the step sum over distinct scores, descending: at score s every row at
+    or above s is predicted positive and recall grows by pos(s) / P, so
+    AP = sum of pos(s) / P * TP(s) / predicted(s).
     """
     cum = cumulative_by_score(score_histogram(scored), n_buckets=n_buckets)
+    totals = cum.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+    p_all = totals.select("P").scalar()
+    n_all = totals.select("N").scalar()
+    pos, neg = F.col("pos").cast("double"), F.col("neg").cast("double")
+    below_neg = (F.col("cum_neg") - F.col("neg")).cast("double")
+    tp = (p_all - (F.col("cum_pos") - F.col("pos"))).cast("double")
+    fp = n_all.cast("double") - below_neg
+    predicted = tp + fp
     part = cum.select(
-        (F.col("pos").cast("double")
-         * ((F.col("cum_neg") - F.col("neg")).cast("double") + F.col("neg").cast("double") / 2.0))
-        .alias("w"), "pos", "neg")
-    agg = part.agg(F.sum("w").alias("w"),
+        (pos * (below_neg + neg / 2.0)).alias("w"),
+        (F.try_divide(pos, p_all.cast("double")) * F.try_divide(tp, predicted)).alias("ap"),
+        "pos", "neg")
+    agg = part.agg(F.sum("w").alias("w"), F.sum("ap").alias("ap"),
                    F.coalesce(F.sum("pos"), F.lit(0)).cast("bigint").alias("n_pos"),
                    F.coalesce(F.sum("neg"), F.lit(0)).cast("bigint").alias("n_neg"))
+    both = (F.col("n_pos") > 0) & (F.col("n_neg") > 0)
     return agg.select(
-        F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
-               F.col("w") / (F.col("n_pos").cast("double") * F.col("n_neg").cast("double")))
-        .alias("roc_auc"), "n_pos", "n_neg")
+        F.when(both, F.col("w") / (F.col("n_pos").cast("double")
+                                   * F.col("n_neg").cast("double"))).alias("roc_auc"),
+        F.when(F.col("n_pos") > 0, F.col("ap")).alias("pr_auc"), "n_pos", "n_neg")
 
 
-def average_precision(scored: DataFrame, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Step-wise area under the precision-recall curve, ties grouped.
+def roc_auc(scored: DataFrame, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Exact ROC-AUC with its class counts."""
+    return ranking_metrics(scored, n_buckets).select("roc_auc", "n_pos", "n_neg")
 
-    At a distinct score s, rows at or above s are predicted positive, and the
-    recall step from the next higher score is pos(s) / P.
-    """
-    hist = score_histogram(scored).withColumn("n", F.col("pos") + F.col("neg"))
-    cum = cumulative_by_score(hist, cols=("pos", "n"), n_buckets=n_buckets)
-    totals = hist.agg(F.sum("pos").alias("P"), F.sum("n").alias("N"))
-    p_total = totals.select("P").scalar()
-    n_total = totals.select("N").scalar()
-    at = cum.select(
-        "pos",
-        (p_total - (F.col("cum_pos") - F.col("pos"))).alias("tp"),
-        (n_total - (F.col("cum_n") - F.col("n"))).alias("pred"))
-    agg = at.agg(F.sum(F.try_divide(F.col("pos").cast("double"), p_total.cast("double"))
-                       * F.try_divide(F.col("tp").cast("double"), F.col("pred").cast("double")))
-                 .alias("ap"), F.sum("pos").alias("P"))
-    return agg.select(F.when(F.col("P") > 0, F.col("ap")).alias("pr_auc"))
+
+def average_precision(scored: DataFrame, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Step-wise area under the precision-recall curve, ties grouped."""
+    return ranking_metrics(scored, n_buckets).select("pr_auc")
 
 
 def confusion_at(scored: DataFrame, t: float = 0.5):
@@ -201,15 +204,24 @@ def order_f1_k_sweep(scored: DataFrame, max_k: int = 20) -> DataFrame:
 
 
 def evaluation_summary(scored: DataFrame, k: int = 10, t: float = 0.5) -> DataFrame:
-    """The four metrics of one set of scores in one record."""
+    """The four metrics of one set of scores in one record.
+
+    The scored rows are checkpointed once (to the session's shared
+    checkpoint folder) and then read by the three metric passes.
+    """
     spark = scored.sparkSession
+    ensure_checkpoint_dir(spark)
+    scored = scored.select("user_id", "product_id", "y", "score").checkpoint(eager=True)
+    rank = ranking_metrics(scored)
+    f1 = f1_at_threshold(scored, t)
+    of1 = order_f1_at_k(scored, k)
     return spark.range(1).select(
-        roc_auc(scored).select("roc_auc").scalar().alias("roc_auc"),
-        average_precision(scored).select("pr_auc").scalar().alias("pr_auc"),
-        f1_at_threshold(scored, t).select("f1_at_threshold").scalar().alias("f1_at_threshold"),
-        order_f1_at_k(scored, k).select("order_f1_topk").scalar().alias("order_f1_topk"),
+        rank.select("roc_auc").scalar().alias("roc_auc"),
+        rank.select("pr_auc").scalar().alias("pr_auc"),
+        f1.select("f1_at_threshold").scalar().alias("f1_at_threshold"),
+        of1.select("order_f1_topk").scalar().alias("order_f1_topk"),
         F.lit(k).cast("bigint").alias("topk"),
-        scored.select(F.count(F.lit(1))).scalar().alias("n_rows"))
+        rank.select((F.col("n_pos") + F.col("n_neg")).alias("n")).scalar().alias("n_rows"))
 
 
 def approx_roc_auc(scored: DataFrame, n_bins: int = 10_000) -> DataFrame:

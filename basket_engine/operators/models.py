@@ -34,7 +34,7 @@ log = logging.getLogger(__name__)
 # job at a time, and each run record says which preset produced it.
 PRESETS: dict[str, dict[str, dict]] = {
     "logreg": {
-        "full": {"max_iter": 1000, "c": 1.0, "balanced": True},
+        "full": {"max_iter": 1000, "c": 1.0, "balanced": True, "tol": 1e-4},
     },
     "xgb": {
         "full": {"n_trees": 2000, "learning_rate": 0.05, "max_depth": 6, "subsample": 0.8,
@@ -94,7 +94,7 @@ def build_classifier(model: str, params: dict, n_weight: float, seed: int,
                                 maxIter=int(params["max_iter"]),
                                 regParam=1.0 / (float(params["c"]) * float(n_weight)),
                                 elasticNetParam=0.0, standardization=False,
-                                tol=float(params.get("tol", 1e-6)))
+                                tol=float(params.get("tol", 1e-4)))
         if weight:
             lr.setWeightCol(weight)
         return lr
@@ -105,7 +105,7 @@ def build_classifier(model: str, params: dict, n_weight: float, seed: int,
                         featureSubsetStrategy=str(float(params["colsample"])),
                         maxBins=int(params["max_bins"]),
                         minInstancesPerNode=int(params.get("min_instances", 1)),
-                        checkpointInterval=10, seed=int(seed))
+                        checkpointInterval=10, cacheNodeIds=True, seed=int(seed))
     if weight:
         gbt.setWeightCol(weight)
     return gbt
