@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from basket_engine.functions.columns import not_nan
 from basket_engine.operators.joins import bounded_broadcast
+from basket_engine.session import ensure_checkpoint_dir
 
 PRIOR, TRAIN = "prior", "train"
 
@@ -63,7 +64,7 @@ def purchase_lines(orders: DataFrame, prior_lines: DataFrame) -> DataFrame:
     h = history_orders(orders).select("order_id", "user_id", "order_number",
                                       "days_since_prior_order")
     return (prior_lines.select(*LINE_COLS)
-            .join(h, "order_id", "inner")
+            .join(h.hint("merge"), "order_id", "inner")
             .select("user_id", "order_id", "order_number", "days_since_prior_order",
                     "product_id", "add_to_cart_order", "reordered"))
 
@@ -213,7 +214,11 @@ def pair_history(orders: DataFrame, prior_lines: DataFrame, train_lines: DataFra
     facts, from one join and one aggregation (see the module notes)."""
     lines = _tagged_lines(prior_lines, train_lines)
     o = _orders_with_user_facts(orders)
-    joined = lines.join(o, ["order_id", "eval_set"], "inner")
+    # Lines and orders both grow with the data: shuffle both on the key
+    # (sort-merge, which spills) rather than broadcasting an orders table
+    # that only looks small in a test. It also spreads the line scan's rows
+    # over all shuffle partitions for the aggregation.
+    joined = lines.join(o.hint("merge"), ["order_id", "eval_set"], "inner")
     is_prior = F.col("eval_set") == PRIOR
     agg = (joined.groupBy("user_id", "product_id")
            .agg(*_pair_aggregates(is_prior),
@@ -240,14 +245,23 @@ def assemble_features(pairs: DataFrame, popularity: DataFrame, products: DataFra
 
 
 def feature_table(orders: DataFrame, prior_lines: DataFrame, train_lines: DataFrame,
-                  products: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+                  products: DataFrame, max_broadcast_rows: int = 1_000_000,
+                  materialize: bool = True) -> DataFrame:
     """The labelled feature table (15 columns, one row per history pair of a
     shopper who has a target order).
 
     Popularity is computed over all shoppers BEFORE the labelled-shopper
     filter, so it is the same whichever shoppers are later kept.
+
+    The pair aggregate feeds both the rows and the popularity roll-up. Left
+    lazy, column pruning makes the two branches differ and Spark computes
+    the aggregate twice; with ``materialize`` it is checkpointed once (to
+    the session's shared checkpoint folder) and read by both.
     """
     pairs = pair_history(orders, prior_lines, train_lines)
+    if materialize:
+        ensure_checkpoint_dir(pairs.sparkSession)
+        pairs = pairs.checkpoint(eager=True)
     return assemble_features(pairs, popularity_from_pairs(pairs), products, max_broadcast_rows)
 
 
