@@ -42,11 +42,13 @@ PRESETS: dict[str, dict[str, dict]] = {
         "quick": {"n_trees": 20, "learning_rate": 0.3, "max_depth": 6, "subsample": 0.8,
                   "colsample": 0.8, "max_bins": 256, "balanced": False},
     },
+    # The deeper balanced trees keep at least 20 rows per leaf, the usual
+    # default of leaf-wise boosters, so depth 8 does not memorise small data.
     "lgbm": {
         "full": {"n_trees": 4000, "learning_rate": 0.03, "max_depth": 8, "subsample": 0.8,
-                 "colsample": 0.8, "max_bins": 256, "balanced": True},
+                 "colsample": 0.8, "max_bins": 256, "balanced": True, "min_instances": 20},
         "quick": {"n_trees": 20, "learning_rate": 0.3, "max_depth": 8, "subsample": 0.8,
-                  "colsample": 0.8, "max_bins": 256, "balanced": True},
+                  "colsample": 0.8, "max_bins": 256, "balanced": True, "min_instances": 20},
     },
 }
 
