@@ -146,6 +146,8 @@ def train_evaluate(features: DataFrame, model: str = "logreg", preset: str = "fu
     spark = features.sparkSession
     params = resolve_params(model, preset, overrides)
     ensure_checkpoint_dir(spark)
+    # Read by the roles, the split and both sides: materialise once.
+    features = features.checkpoint(eager=True)
     numeric, categorical = pp.roles_of(pp.column_roles(features))
     split = split if split is not None else pp.user_group_split(features, test_size, seed)
     sided = pp.with_side(features, split)
@@ -156,7 +158,7 @@ def train_evaluate(features: DataFrame, model: str = "logreg", preset: str = "fu
         train = pp.with_balanced_weights(train)
         train = train.sortWithinPartitions("user_id", "product_id")
     train = train.checkpoint(eager=True)
-    valid = sided.filter(F.col("side") == "valid").drop("side").checkpoint(eager=True)
+    valid = sided.filter(F.col("side") == "valid").drop("side")
     check = training_set_check(train).first()
     if not check["passed"]:
         raise TrainingSetError(f"training side has {check['n_rows']} rows and "
