@@ -27,16 +27,20 @@ TOP_K = 10
 BOOSTED_PRESET = "quick"
 
 
-def _run(spark, data_dir, model, preset="full", record_dir=None, model_dir=None, split=None):
+def _run(spark, data_dir, model, preset="full", record_dir=None, model_dir=None, split=None,
+         save=True):
+    """Train and evaluate one model. With ``save`` the fitted pipeline and the
+    run record (JSON) are stored, by default under the session's work folder."""
     features = feature_table_build(spark, data_dir)
     result = md.train_evaluate(features, model, preset=preset, seed=SEED, test_size=TEST_SIZE,
                                k=TOP_K, split=split)
-    if model_dir:
+    if save:
+        run_id = uuid.uuid4().hex[:12]
+        model_dir = model_dir or work_dir(spark, f"models/{model}-{run_id}")
+        record_dir = record_dir or work_dir(spark, "runs")
         result.model.write().overwrite().save(model_dir)
-    if record_dir:
-        name = f"metrics_{model}_{uuid.uuid4().hex[:12]}.json"
         write_json_record(spark, md.metrics_file_record(result.record),
-                          f"{record_dir.rstrip('/')}/{name}")
+                          f"{record_dir.rstrip('/')}/metrics_{model}_{run_id}.json")
     return result
 
 
@@ -79,13 +83,13 @@ def model_comparison(spark: SparkSession, data_dir: str, record_dir: str | None
         "model", F.row_number().over(w).cast("int").alias("rank"),
         *[F.bround(c, 4).alias(c) for c in ("roc_auc", "pr_auc", "f1_at_threshold",
                                              "order_f1_topk", "train_secs")], "n_valid")
-    if leaderboard_path:
-        write_single_csv(board.orderBy("rank"), leaderboard_path)
+    leaderboard_path = leaderboard_path or work_dir(spark, f"leaderboards/{uuid.uuid4().hex[:12]}")
+    write_single_csv(board.orderBy("rank"), leaderboard_path)
     return board
 
 
 def _logreg(spark, data_dir):
-    return _run(spark, data_dir, "logreg")
+    return _run(spark, data_dir, "logreg", save=False)
 
 
 def score_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
