@@ -27,7 +27,7 @@ TOP_K = 10
 BOOSTED_PRESET = "quick"
 
 
-def _run(spark, data_dir, model, preset="full", record_dir=None, model_dir=None, split=None,
+def run_model(spark, data_dir, model, preset="full", record_dir=None, model_dir=None, split=None,
          save=True):
     """Train and evaluate one model. With ``save`` the fitted pipeline and the
     run record (JSON) are stored, by default under the session's work folder."""
@@ -47,14 +47,14 @@ def _run(spark, data_dir, model, preset="full", record_dir=None, model_dir=None,
 def train_logreg_run(spark: SparkSession, data_dir: str, record_dir: str | None = None,
                      model_dir: str | None = None) -> DataFrame:
     """Class-weighted logistic regression: one validation run record."""
-    r = _run(spark, data_dir, "logreg", record_dir=record_dir, model_dir=model_dir)
+    r = run_model(spark, data_dir, "logreg", record_dir=record_dir, model_dir=model_dir)
     return md.record_frame(spark, [r.record])
 
 
 def train_boosted_run(spark: SparkSession, data_dir: str, preset: str = BOOSTED_PRESET,
                       record_dir: str | None = None, model_dir: str | None = None) -> DataFrame:
     """Unweighted gradient-boosted trees: one validation run record."""
-    r = _run(spark, data_dir, "xgb", preset, record_dir, model_dir)
+    r = run_model(spark, data_dir, "xgb", preset, record_dir, model_dir)
     return md.record_frame(spark, [r.record])
 
 
@@ -62,7 +62,7 @@ def train_boosted_balanced_run(spark: SparkSession, data_dir: str, preset: str =
                                record_dir: str | None = None,
                                model_dir: str | None = None) -> DataFrame:
     """Class-weighted, deeper gradient-boosted trees: one run record."""
-    r = _run(spark, data_dir, "lgbm", preset, record_dir, model_dir)
+    r = run_model(spark, data_dir, "lgbm", preset, record_dir, model_dir)
     return md.record_frame(spark, [r.record])
 
 
@@ -75,7 +75,7 @@ def model_comparison(spark: SparkSession, data_dir: str, record_dir: str | None
     records = []
     for model, preset in (("logreg", "full"), ("xgb", BOOSTED_PRESET),
                           ("lgbm", BOOSTED_PRESET)):
-        records.append(_run(spark, data_dir, model, preset, record_dir, split=split).record)
+        records.append(run_model(spark, data_dir, model, preset, record_dir, split=split).record)
     runs = md.record_frame(spark, records)
     # Three rows: one ordered window over them is trivially bounded.
     w = Window.orderBy(F.col("roc_auc").desc_nulls_last(), F.col("model"))
@@ -89,7 +89,7 @@ def model_comparison(spark: SparkSession, data_dir: str, record_dir: str | None
 
 
 def _logreg(spark, data_dir):
-    return _run(spark, data_dir, "logreg", save=False)
+    return run_model(spark, data_dir, "logreg", save=False)
 
 
 def score_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

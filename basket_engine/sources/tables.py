@@ -102,3 +102,18 @@ def read_tables(spark: SparkSession, data_dir: str, names=INPUT_TABLES,
     """Check all inputs exist, then return lazy DataFrames keyed by name."""
     require_inputs(spark, data_dir, names)
     return {n: read_table(spark, data_dir, n, declared) for n in names}
+
+
+class MissingColumnError(ValueError):
+    """A stored table lacks a column its reader requires."""
+
+
+def read_features(spark: SparkSession, path: str, required=("y", "user_id")) -> DataFrame:
+    """Load a written feature table; fail when a required column is absent."""
+    if not _exists(spark, path):
+        raise MissingInputError(f"no feature table at {path}")
+    df = spark.read.parquet(path)
+    absent = [c for c in required if c not in df.columns]
+    if absent:
+        raise MissingColumnError(f"feature table lacks {', '.join(absent)}")
+    return df

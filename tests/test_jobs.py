@@ -145,3 +145,34 @@ def test_text_file_replaced_atomically(spark, tmp_path):
     sinks.write_text_file(spark, p, json.dumps({"v": 1}))
     sinks.write_text_file(spark, p, json.dumps({"v": 2}))
     assert json.loads(sinks.read_text_file(spark, p)) == {"v": 2}
+
+
+def test_read_features_requires_columns(spark, tmp_path):
+    from basket_engine.sources.tables import MissingColumnError, read_features
+    path = str(tmp_path / "f")
+    spark.createDataFrame([(1, 0)], "user_id long, x int").write.parquet(path)
+    with pytest.raises(MissingColumnError):
+        read_features(spark, path)
+    with pytest.raises(MissingInputError):
+        read_features(spark, str(tmp_path / "absent"))
+
+
+def test_metrics_files_from_a_folder(spark, tmp_path):
+    from basket_engine.sources.metrics_files import scan_runs
+    # Made-up metrics files for the test: one good, one cut short, one lacking a key.
+    good = {"model": "logreg", "roc_auc": 0.8, "pr_auc": 0.4, "f1_at_0.5": 0.3,
+            "order_f1_topk": 0.33, "seed": 7}
+    (tmp_path / "metrics_a.json").write_text(json.dumps(good, indent=2))
+    (tmp_path / "metrics_b.json").write_text('{"model": "xgb", "roc_auc": 0.7')
+    (tmp_path / "metrics_c.json").write_text(json.dumps({"model": "xgb", "roc_auc": 0.7}))
+    runs, rejected = scan_runs(spark, str(tmp_path / "metrics_*.json"))
+    assert [r.model for r in runs.collect()] == ["logreg"]
+    reasons = sorted((r.file_name.rsplit("/", 1)[-1], r.reason, r.missing_keys)
+                     for r in rejected.collect())
+    assert reasons == [("metrics_b.json", "unparsable", None),
+                       ("metrics_c.json", "missing_key", "pr_auc,f1_at_0.5,order_f1_topk")]
+    lines = tmp_path / "lines"
+    lines.mkdir()
+    (lines / "part.json").write_text(json.dumps(good) + "\n" + json.dumps(good) + "\n")
+    runs2, _ = scan_runs(spark, str(lines / "*.json"), json_lines=True)
+    assert runs2.count() == 2
