@@ -1,4 +1,4 @@
-"""Reference SQL of the queries, for checking them against another engine.
+"""SQL statements of what the queries return, to check them on another engine.
 
 Each ``sql/*.sql`` file states, in plain SQL over the input tables registered
 under their own names, what one query returns. Tests run these statements
@@ -16,11 +16,11 @@ SQL_DIR = Path(__file__).with_name("sql")
 _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 
-def reference_sql(name: str) -> str:
+def sql_statement(name: str) -> str:
     """The text of ``sql/<name>.sql``, where ``{{other}}`` stands for the
     statement of ``sql/other.sql`` (so shared steps are written once)."""
     text = (SQL_DIR / f"{name}.sql").read_text().rstrip().rstrip(";")
-    return _INCLUDE.sub(lambda m: "\n" + reference_sql(m.group(1)) + "\n", text)
+    return _INCLUDE.sub(lambda m: "\n" + sql_statement(m.group(1)) + "\n", text)
 
 
 def available() -> list[str]:

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from basket_engine.operators import contracts as c
 from basket_engine.operators import quality as qc
 from basket_engine.plans import checks as q
-from basket_engine.plans.reference import reference_sql
+from basket_engine.plans.sql_statements import sql_statement
 
 from conftest import assert_same_rows
 
@@ -29,8 +29,8 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[x[1] for x in CASES])
-def test_matches_reference_sql_on_odd_tables(spark, odd, query, sql):
-    assert_same_rows(query(spark, odd), odd, reference_sql(sql))
+def test_matches_sql_statement_on_odd_tables(spark, odd, query, sql):
+    assert_same_rows(query(spark, odd), odd, sql_statement(sql))
 
 
 def test_contract_checks_on_planted_defects(spark):

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from basket_engine.operators import features as fe
 from basket_engine.plans import features as q
-from basket_engine.plans.reference import reference_sql
+from basket_engine.plans.sql_statements import sql_statement
 from basket_engine.sources.tables import SCHEMAS
 
 from conftest import assert_same_rows
@@ -25,9 +25,9 @@ CASES = [
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[1] for c in CASES])
 @pytest.mark.parametrize("which", ["sf0001", "odd"])
-def test_matches_reference_sql(spark, request, which, query, sql):
+def test_matches_sql_statement(spark, request, which, query, sql):
     data_dir = request.getfixturevalue(which)
-    assert_same_rows(query(spark, data_dir), data_dir, reference_sql(sql))
+    assert_same_rows(query(spark, data_dir), data_dir, sql_statement(sql))
 
 
 def _tiny(spark):

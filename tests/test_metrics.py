@@ -3,7 +3,7 @@ from pyspark.sql import types as T
 
 from basket_engine.operators import metrics as m
 from basket_engine.plans import evaluation as q
-from basket_engine.plans.reference import reference_sql
+from basket_engine.plans.sql_statements import sql_statement
 
 from conftest import assert_same_rows
 
@@ -28,8 +28,8 @@ SCHEMA = T.StructType([T.StructField("user_id", T.LongType()),
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[1] for c in CASES])
-def test_matches_reference_sql(spark, sf0001, query, sql):
-    assert_same_rows(query(spark, sf0001), sf0001, reference_sql(sql))
+def test_matches_sql_statement(spark, sf0001, query, sql):
+    assert_same_rows(query(spark, sf0001), sf0001, sql_statement(sql))
 
 
 @pytest.fixture(scope="module")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from basket_engine.functions.ordering import exact_medians
 from basket_engine.operators import preprocess as pp
 from basket_engine.plans import preparation as q
-from basket_engine.plans.reference import reference_sql
+from basket_engine.plans.sql_statements import sql_statement
 
 from conftest import assert_same_rows, duck_rows
 
@@ -20,8 +20,8 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[1] for c in CASES])
-def test_matches_reference_sql(spark, sf0001, query, sql):
-    assert_same_rows(query(spark, sf0001), sf0001, reference_sql(sql))
+def test_matches_sql_statement(spark, sf0001, query, sql):
+    assert_same_rows(query(spark, sf0001), sf0001, sql_statement(sql))
 
 
 def test_exact_medians_brute_force(spark):
@@ -75,7 +75,7 @@ def test_group_split_exact_count_disjoint_and_seeded(spark):
 def test_split_summary_and_overlap(spark, sf0001):
     summ = {r.side: r for r in q.split_summary(spark, sf0001).collect()}
     _, rows = duck_rows(sf0001, "SELECT count(*), count(DISTINCT user_id) FROM ("
-                        + reference_sql("feature_table") + ")")
+                        + sql_statement("feature_table") + ")")
     n_rows, n_users = rows[0]
     assert summ["train"].n_rows + summ["valid"].n_rows == n_rows
     assert summ["valid"].n_users == math.ceil(0.2 * n_users)
@@ -113,7 +113,7 @@ def test_approx_cardinality_and_buyers(spark, sf0001):
         n = exact[r.column_name]
         assert r.below_50 == (n < 50)
         assert r.n_distinct_est == n if n < 100 else abs(r.n_distinct_est - n) <= 0.1 * n
-    _, rows = duck_rows(sf0001, reference_sql("product_popularity"))
+    _, rows = duck_rows(sf0001, sql_statement("product_popularity"))
     truth = {r[0]: r for r in rows}
     for r in q.approx_product_buyers(spark, sf0001).collect():
         t = truth[r.product_id]
