@@ -246,3 +246,15 @@ def approx_roc_auc(scored: DataFrame, n_bins: int = 10_000) -> DataFrame:
         F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
                F.col("w") / (F.col("n_pos").cast("double") * F.col("n_neg").cast("double")))
         .alias("roc_auc_est"), "n_pos", "n_neg")
+
+
+def calibration_bins(scored: DataFrame, n_bins: int = 10) -> DataFrame:
+    """Mean score against observed positive rate in equal-width score bins
+    over [0, 1]: how far predicted probabilities are from outcomes."""
+    b = F.least(F.floor(F.col("score") * n_bins), F.lit(n_bins - 1)).cast("int")
+    return (scored.select(b.alias("bin"), "score", "y").groupBy("bin")
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.avg("score").alias("mean_score"),
+                 F.avg(F.col("y").cast("double")).alias("positive_rate"))
+            .select("bin", (F.col("bin") / F.lit(float(n_bins))).alias("lower"),
+                    ((F.col("bin") + 1) / F.lit(float(n_bins))).alias("upper"),
+                    "n_rows", "mean_score", "positive_rate"))

@@ -73,3 +73,14 @@ def top_k_recommendations(spark, data_dir):
                      "product_id", "left")
             .select("user_id", "product_id", "rank", "score", "product_name", "aisle",
                     "department"))
+
+
+def reorder_rate_by_recency(spark, data_dir):
+    """Labelled history pairs grouped by how many orders have passed since
+    the product was last bought: pairs, share bought again, mean purchases.
+    The shape behind the recency feature."""
+    f = feature_table_build(spark, data_dir)
+    return (f.groupBy("orders_since_last")
+            .agg(F.count(F.lit(1)).alias("n_pairs"),
+                 F.avg(F.col("y").cast("double")).alias("positive_rate"),
+                 F.avg(F.col("times_bought").cast("double")).alias("mean_times_bought")))

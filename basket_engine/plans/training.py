@@ -116,3 +116,8 @@ def model_roundtrip(spark: SparkSession, data_dir: str, path: str | None = None)
                                           F.col("score").alias("score_after"))
     before = result.scored.select("user_id", "product_id", F.col("score").alias("score_before"))
     return before.join(after, ["user_id", "product_id"], "inner")
+
+
+def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calibration of the logistic-regression validation scores in ten bins."""
+    return m.calibration_bins(_logreg(spark, data_dir).scored, 10)

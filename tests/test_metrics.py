@@ -19,6 +19,7 @@ CASES = [
     (q.threshold_predict, "threshold_predictions"),
     (q.evaluation_summary, "evaluation_summary"),
     (q.top_k_recommendations, "top_k_recommendations"),
+    (q.reorder_rate_by_recency, "reorder_by_recency"),
 ]
 
 SCHEMA = T.StructType([T.StructField("user_id", T.LongType()),

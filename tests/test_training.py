@@ -51,3 +51,10 @@ def test_training_set_too_small_is_refused(spark, sf0001):
     tiny = feature_table_build(spark, sf0001).limit(50)
     with pytest.raises(md.TrainingSetError):
         md.train_evaluate(tiny, "logreg")
+
+
+def test_calibration_bins_cover_every_validation_row(spark, sf0001):
+    bins = q.model_calibration(spark, sf0001).collect()
+    n_valid = q.score_candidates(spark, sf0001).count()
+    assert sum(b.n_rows for b in bins) == n_valid
+    assert all(b.lower <= b.mean_score <= b.upper for b in bins)
