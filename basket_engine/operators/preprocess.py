@@ -81,8 +81,11 @@ def numeric_medians(df: DataFrame, numeric: list[str]) -> DataFrame:
         F.struct(F.lit(c).alias("column_name"),
                  F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias("n_filled"))
         for c in numeric])))
+    # Without a median (column entirely missing) the fill replaces nothing.
     return (names.join(med, "column_name", "left").join(n_filled, "column_name", "left")
-            .select("column_name", "median", "n_filled"))
+            .select("column_name", "median",
+                    F.when(F.col("median").isNull(), F.lit(0).cast("bigint"))
+                    .otherwise(F.col("n_filled")).alias("n_filled")))
 
 
 def approx_numeric_medians(df: DataFrame, numeric: list[str],
@@ -95,7 +98,9 @@ def approx_numeric_medians(df: DataFrame, numeric: list[str],
                          .otherwise(0)).cast("bigint").alias(f"{c}__f") for c in numeric])
     return agg.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__m").alias("median_est"),
-                 F.coalesce(F.col(f"{c}__f"), F.lit(0)).cast("bigint").alias("n_filled"))
+                 F.when(F.col(f"{c}__m").isNull(), F.lit(0))
+                 .otherwise(F.coalesce(F.col(f"{c}__f"), F.lit(0))).cast("bigint")
+                 .alias("n_filled"))
         for c in numeric])))
 
 

@@ -132,3 +132,12 @@ def test_feature_profile_and_gate(spark, sf0001):
     from basket_engine.operators.profile import feature_profile
     with pytest.raises(Exception):
         feature_profile(empty).collect()
+
+
+def test_entirely_missing_column_has_no_median(spark):
+    df = spark.createDataFrame([(None, 1.0), (float("nan"), 2.0)], "a double, b double")
+    exact = {r.column_name: (r.median, r.n_filled) for r in pp.numeric_medians(df, ["a", "b"]).collect()}
+    approx = {r.column_name: (r.median_est, r.n_filled)
+              for r in pp.approx_numeric_medians(df, ["a", "b"]).collect()}
+    assert exact == {"a": (None, 0), "b": (1.5, 0)}
+    assert approx["a"] == (None, 0) and approx["b"][1] == 0
