@@ -231,15 +231,30 @@ def pair_history(orders: DataFrame, prior_lines: DataFrame, train_lines: DataFra
                         F.col("max_prior_ordnum") - F.col("last_prior_ordnum")))
 
 
-def assemble_features(pairs: DataFrame, popularity: DataFrame, products: DataFrame,
-                      max_broadcast_rows: int = 1_000_000) -> DataFrame:
-    """Feature rows of labelled shoppers from pair statistics (with the
-    shopper facts) and product popularity, plus catalogue ids."""
+def product_side(popularity: DataFrame, products: DataFrame,
+                 max_broadcast_rows: int = 1_000_000) -> DataFrame:
+    """Popularity with the catalogue ids: one row per product seen in the
+    history (products missing from the catalogue keep NULL ids)."""
     catalogue = bounded_broadcast(products.select("product_id", "aisle_id", "department_id"),
                                   max_broadcast_rows)
-    product_side = popularity.join(catalogue, "product_id", "left")
+    return popularity.join(catalogue, "product_id", "left")
+
+
+def assemble_features(pairs: DataFrame, popularity: DataFrame, products: DataFrame,
+                      max_broadcast_rows: int = 1_000_000, materialize: bool = False) -> DataFrame:
+    """Feature rows of labelled shoppers from pair statistics (with the
+    shopper facts) and product popularity, plus catalogue ids.
+
+    With ``materialize`` the product side (one row per product) is
+    checkpointed and, when its row count is within the bound, broadcast, so
+    the pair table is never shuffled for this join.
+    """
+    side = product_side(popularity, products, max_broadcast_rows)
+    if materialize:
+        ensure_checkpoint_dir(side.sparkSession)
+        side = bounded_broadcast(side.checkpoint(eager=True), max_broadcast_rows)
     return (pairs.filter(F.col("has_target") == 1)
-            .join(product_side, "product_id", "left")
+            .join(side, "product_id", "left")
             .select(F.col("user_id"), F.col("product_id"), F.col("y").cast("int").alias("y"),
                     *[F.col(c) for c in FEATURE_COLUMNS[3:]]))
 
@@ -256,13 +271,15 @@ def feature_table(orders: DataFrame, prior_lines: DataFrame, train_lines: DataFr
     The pair aggregate feeds both the rows and the popularity roll-up. Left
     lazy, column pruning makes the two branches differ and Spark computes
     the aggregate twice; with ``materialize`` it is checkpointed once (to
-    the session's shared checkpoint folder) and read by both.
+    the session's shared checkpoint folder) and read by both, and the small
+    product side is broadcast after its size is known.
     """
     pairs = pair_history(orders, prior_lines, train_lines)
     if materialize:
         ensure_checkpoint_dir(pairs.sparkSession)
         pairs = pairs.checkpoint(eager=True)
-    return assemble_features(pairs, popularity_from_pairs(pairs), products, max_broadcast_rows)
+    return assemble_features(pairs, popularity_from_pairs(pairs), products, max_broadcast_rows,
+                             materialize)
 
 
 def sorted_features(df: DataFrame) -> DataFrame:
