@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from basket_engine.functions.columns import is_floating
 from basket_engine.functions.ordering import exact_medians, ordered_prefix_sums
-from basket_engine.operators.profile import column_cardinality
+from basket_engine.operators.profile import approx_column_cardinality, column_cardinality
 
 ID_COLUMNS = ("user_id", "product_id")
 LABEL = "y"
@@ -42,10 +42,21 @@ def feature_columns(df: DataFrame, label: str = LABEL, ids=ID_COLUMNS) -> list[s
 
 
 def column_roles(df: DataFrame, label: str = LABEL, ids=ID_COLUMNS,
-                 limit: int = CATEGORICAL_LIMIT, named=NAMED_CATEGORICAL) -> DataFrame:
-    """(column_name, role, n_distinct) of every feature column."""
+                 limit: int = CATEGORICAL_LIMIT, named=NAMED_CATEGORICAL,
+                 exact: bool = True) -> DataFrame:
+    """(column_name, role, n_distinct) of every feature column.
+
+    With ``exact=False`` the counts come from sketches, made exact for every
+    column under a few hundred values; roles are the same (they only ask
+    whether a count is under ``limit``), but large tables skip the exact
+    distinct pass over every column.
+    """
     cols = feature_columns(df, label, ids)
-    card = column_cardinality(df, cols)
+    if exact:
+        card = column_cardinality(df, cols)
+    else:
+        card = approx_column_cardinality(df, cols, exact_below=max(150, 3 * limit)).select(
+            "column_name", F.col("n_distinct_est").alias("n_distinct"))
     floating = [c for c in cols if is_floating(df.schema[c].dataType)]
     role = (F.when(F.col("column_name").isin(list(named)), "categorical")
             .when(~F.col("column_name").isin(floating) & (F.col("n_distinct") < limit),

@@ -141,3 +141,10 @@ def test_entirely_missing_column_has_no_median(spark):
               for r in pp.approx_numeric_medians(df, ["a", "b"]).collect()}
     assert exact == {"a": (None, 0), "b": (1.5, 0)}
     assert approx["a"] == (None, 0) and approx["b"][1] == 0
+
+
+def test_sketched_roles_equal_exact_roles(spark, sf0001):
+    f = q._features(spark, sf0001)
+    exact = {r.column_name: r.role for r in pp.column_roles(f).collect()}
+    quick = {r.column_name: r.role for r in pp.column_roles(f, exact=False).collect()}
+    assert exact == quick
