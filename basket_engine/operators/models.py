@@ -148,7 +148,7 @@ def train_evaluate(features: DataFrame, model: str = "logreg", preset: str = "fu
     ensure_checkpoint_dir(spark)
     # Read by the roles, the split and both sides: materialise once.
     features = features.checkpoint(eager=True)
-    numeric, categorical = pp.roles_of(pp.column_roles(features, exact=False))
+    numeric, categorical = pp.assign_roles(features)
     split = split if split is not None else pp.user_group_split(features, test_size, seed)
     sided = pp.with_side(features, split)
     n_partitions = n_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))

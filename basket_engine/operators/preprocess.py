@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from basket_engine.functions.columns import is_floating
 from basket_engine.functions.ordering import exact_medians, ordered_prefix_sums
-from basket_engine.operators.profile import approx_column_cardinality, column_cardinality
+from basket_engine.operators.profile import column_cardinality
 
 ID_COLUMNS = ("user_id", "product_id")
 LABEL = "y"
@@ -42,21 +42,10 @@ def feature_columns(df: DataFrame, label: str = LABEL, ids=ID_COLUMNS) -> list[s
 
 
 def column_roles(df: DataFrame, label: str = LABEL, ids=ID_COLUMNS,
-                 limit: int = CATEGORICAL_LIMIT, named=NAMED_CATEGORICAL,
-                 exact: bool = True) -> DataFrame:
-    """(column_name, role, n_distinct) of every feature column.
-
-    With ``exact=False`` the counts come from sketches, made exact for every
-    column under a few hundred values; roles are the same (they only ask
-    whether a count is under ``limit``), but large tables skip the exact
-    distinct pass over every column.
-    """
+                 limit: int = CATEGORICAL_LIMIT, named=NAMED_CATEGORICAL) -> DataFrame:
+    """(column_name, role, n_distinct) of every feature column."""
     cols = feature_columns(df, label, ids)
-    if exact:
-        card = column_cardinality(df, cols)
-    else:
-        card = approx_column_cardinality(df, cols, exact_below=max(150, 3 * limit)).select(
-            "column_name", F.col("n_distinct_est").alias("n_distinct"))
+    card = column_cardinality(df, cols)
     floating = [c for c in cols if is_floating(df.schema[c].dataType)]
     role = (F.when(F.col("column_name").isin(list(named)), "categorical")
             .when(~F.col("column_name").isin(floating) & (F.col("n_distinct") < limit),
@@ -65,6 +54,23 @@ def column_roles(df: DataFrame, label: str = LABEL, ids=ID_COLUMNS,
     return card.select("column_name", role.alias("role"), "n_distinct")
 
 
+def assign_roles(df: DataFrame, label: str = LABEL, ids=ID_COLUMNS,
+                 limit: int = CATEGORICAL_LIMIT, named=NAMED_CATEGORICAL
+                 ) -> tuple[list[str], list[str]]:
+    """Numeric and categorical feature columns, the same as
+    :func:`column_roles`, counting distinct values only where the role
+    depends on it: floating columns are numeric and named ones categorical
+    whatever their counts, so their (large) distinct sets are never built.
+    """
+    cols = feature_columns(df, label, ids)
+    floating = {c for c in cols if is_floating(df.schema[c].dataType)}
+    need = [c for c in cols if c not in named and c not in floating]
+    counts = df.agg(*[F.count_distinct(c).alias(c) for c in need]).first() if need else {}
+    categorical = [c for c in cols if c in named or (c in need and counts[c] < limit)]
+    numeric = [c for c in cols if c not in categorical]
+    return numeric, categorical
+
+
 def roles_of(roles: DataFrame) -> tuple[list[str], list[str]]:
     """Numeric and categorical column names (a bounded list, one per column)."""
     rows = roles.collect()

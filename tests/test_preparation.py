@@ -143,8 +143,7 @@ def test_entirely_missing_column_has_no_median(spark):
     assert approx["a"] == (None, 0) and approx["b"][1] == 0
 
 
-def test_sketched_roles_equal_exact_roles(spark, sf0001):
+def test_assigned_roles_equal_reported_roles(spark, sf0001):
     f = q._features(spark, sf0001)
-    exact = {r.column_name: r.role for r in pp.column_roles(f).collect()}
-    quick = {r.column_name: r.role for r in pp.column_roles(f, exact=False).collect()}
-    assert exact == quick
+    numeric, categorical = pp.roles_of(pp.column_roles(f))
+    assert pp.assign_roles(f) == (numeric, categorical)
