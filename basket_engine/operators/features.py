@@ -280,9 +280,3 @@ def feature_table(orders: DataFrame, prior_lines: DataFrame, train_lines: DataFr
         pairs = pairs.checkpoint(eager=True)
     return assemble_features(pairs, popularity_from_pairs(pairs), products, max_broadcast_rows,
                              materialize)
-
-
-def sorted_features(df: DataFrame) -> DataFrame:
-    """Global order by (user_id, product_id) for writing: range partitions,
-    each sorted, so files come out in key order without one big sort task."""
-    return df.orderBy("user_id", "product_id")

@@ -11,7 +11,6 @@ import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from basket_engine.operators import contracts as c
 from basket_engine.operators import quality as qc
@@ -143,17 +142,3 @@ def write_quality_report(spark: SparkSession, violations: DataFrame, summary: di
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = _inputs(spark, data_dir)
     return qc.quality_summary(qc.quality_violations(spark, tables), len(tables))
-
-
-def contract_failures(spark: SparkSession, data_dir: str) -> list:
-    """Materialised failures (a short list: at most one row per check)."""
-    return [r.asDict() for r in input_validation(spark, data_dir).collect()]
-
-
-def assert_no_contract_failures(failures: list) -> None:
-    if failures:
-        raise c.ContractViolation(failures)
-
-
-def failed_rows(df: DataFrame) -> DataFrame:
-    return df.filter(F.col("n_failed") > 0)

@@ -21,7 +21,3 @@ def sql_statement(name: str) -> str:
     statement of ``sql/other.sql`` (so shared steps are written once)."""
     text = (SQL_DIR / f"{name}.sql").read_text().rstrip().rstrip(";")
     return _INCLUDE.sub(lambda m: "\n" + sql_statement(m.group(1)) + "\n", text)
-
-
-def available() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
