@@ -17,50 +17,63 @@ from basket_engine.sources.tables import read_tables
 
 
 def formula_scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feature row with the formula score."""
     return m.with_formula_score(feature_table_build(spark, data_dir))
 
 
 def roc_auc(spark, data_dir):
+    """Exact ROC-AUC of the formula score over all feature rows, ties counting one half."""
     return m.roc_auc(formula_scored(spark, data_dir))
 
 
 def average_precision(spark, data_dir):
+    """Step-wise average precision of the formula score, tied scores grouped."""
     return m.average_precision(formula_scored(spark, data_dir))
 
 
 def f1_at_threshold(spark, data_dir):
+    """Positive-class F1 of formula-score predictions at 0.5 (score >= 0.5 is positive)."""
     return m.f1_at_threshold(formula_scored(spark, data_dir), 0.5)
 
 
 def order_f1_per_user(spark, data_dir):
+    """Per shopper: the F1 of the ten best-scored candidates against the products bought again."""
     return m.order_f1_per_user(formula_scored(spark, data_dir), 10)
 
 
 def order_f1_at_k(spark, data_dir):
+    """Order-F1 at 10: the unweighted mean of the per-shopper F1."""
     return m.order_f1_at_k(formula_scored(spark, data_dir), 10)
 
 
 def evaluation_summary(spark, data_dir):
+    """ROC-AUC, average precision, F1 at 0.5 and Order-F1 at 10 of the formula score in one
+    record."""
     return m.evaluation_summary(formula_scored(spark, data_dir), k=10, t=0.5)
 
 
 def order_f1_k_sweep(spark, data_dir):
+    """Order-F1 and mean hits for basket sizes k = 1..20."""
     return m.order_f1_k_sweep(formula_scored(spark, data_dir), 20)
 
 
 def f1_threshold_sweep(spark, data_dir):
+    """Precision, recall and F1 at thresholds 0.05, 0.10, ..., 0.95."""
     return m.f1_threshold_sweep(formula_scored(spark, data_dir))
 
 
 def threshold_predict(spark, data_dir):
+    """Every feature row with its formula score and the yes/no prediction at 0.5."""
     return m.threshold_predict(formula_scored(spark, data_dir), 0.5)
 
 
 def top_k_per_user(spark, data_dir):
+    """Each shopper's ten best-scored candidates, ties to the lower product id."""
     return m.top_k_per_user(formula_scored(spark, data_dir), 10)
 
 
 def approx_roc_auc(spark, data_dir):
+    """ROC-AUC estimated from a 10,000-bin score histogram, with exact class counts."""
     return m.approx_roc_auc(formula_scored(spark, data_dir))
 
 

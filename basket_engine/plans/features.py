@@ -28,32 +28,39 @@ def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchase_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every history line with its shopper, order number and day gap; repeats kept."""
     return _history(spark, data_dir)[1]
 
 
 def user_product_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History statistics of every (shopper, product) pair."""
     return fe.user_product_stats(_history(spark, data_dir)[1])
 
 
 def user_last_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shopper's highest history order number, empty baskets included."""
     t = read_tables(spark, data_dir, ("shop_orders",))
     return fe.user_last_order(t["shop_orders"])
 
 
 def product_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, exact distinct buyers and mean reorder flag of every product in the history."""
     return fe.product_popularity(_history(spark, data_dir)[1])
 
 
 def candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (shopper, product) pairs of the history: the candidates."""
     return fe.candidate_pairs(_history(spark, data_dir)[1])
 
 
 def target_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (shopper, product) pairs of the target baskets, y = 1."""
     t = read_tables(spark, data_dir, ("shop_orders", "order_products__train"))
     return fe.target_labels(t["shop_orders"], t["order_products__train"])
 
 
 def labelled_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidates of shoppers with a target order, labelled bought again or not."""
     t = read_tables(spark, data_dir, ("shop_orders", "order_products__prior",
                                       "order_products__train"))
     lines = fe.purchase_lines(t["shop_orders"], t["order_products__prior"])
@@ -62,6 +69,7 @@ def labelled_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_product_recency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History orders passed since each pair was last bought."""
     t, lines = _history(spark, data_dir)
     pairs = lines.groupBy("user_id", "product_id").agg(
         F.max("order_number").alias("last_prior_ordnum"))
@@ -69,6 +77,7 @@ def user_product_recency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every catalogue product with its aisle and department names."""
     t = read_tables(spark, data_dir, ("products", "aisles", "departments"))
     return fe.product_categories(t["products"], t["aisles"], t["departments"])
 
