@@ -45,8 +45,7 @@ def bounded_head_checks(spark: SparkSession, data_dir: str, n: int = 10_000) ->
 
 
 def schema_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Declared versus stored type of every contract column (and any extra column), with the count
-    of values that do not convert without loss."""
+    """Declared versus stored type of every contract column (and any extra column), with the count of values that do not convert without loss."""
     return _per_table(_inputs(spark, data_dir), c.schema_conformance)
 
 
@@ -56,8 +55,7 @@ def not_null_unique_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def range_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Values under or over the inclusive numeric bounds, and the observed extremes, per bounded
-    column."""
+    """Values under or over the inclusive numeric bounds, and the observed extremes, per bounded column."""
     return _per_table(_inputs(spark, data_dir), c.range_report)
 
 
@@ -74,14 +72,12 @@ def length_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contract_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each contract column's declared type, nullability and uniqueness beside its missing and
-    failing row counts."""
+    """Each contract column's declared type, nullability and uniqueness beside its missing and failing row counts."""
     return _per_table(_inputs(spark, data_dir), c.contract_report)
 
 
 def row_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each input's row count against its expected range, graded too small (high) or too large
-    (medium)."""
+    """Each input's row count against its expected range, graded too small (high) or too large (medium)."""
     return qc.row_count_check(_inputs(spark, data_dir))
 
 
@@ -91,8 +87,7 @@ def duplicate_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_row_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extra copies of whole rows per input, the re-delivered lines; reported, never a violation.
-
+    """Extra copies of whole rows per input, the re-delivered lines; reported, never a violation."""
     return qc.duplicate_row_check(_inputs(spark, data_dir))
 
 
@@ -112,15 +107,13 @@ def order_sequence_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalogue products whose aisle or department has no row: reported figures, not violations.
-
+    """Catalogue products whose aisle or department has no row: reported figures, not violations."""
     t = _inputs(spark, data_dir, ("products", "aisles", "departments"))
     return qc.catalog_orphans(t["products"], t["aisles"], t["departments"])
 
 
 def order_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order lines whose order is unknown, per line table; the target lines graded at one percent.
-
+    """Order lines whose order is unknown, per line table; the target lines graded at one percent."""
     t = _inputs(spark, data_dir, ("shop_orders", "order_products__prior",
                                   "order_products__train"))
     return qc.order_orphans(t["shop_orders"], t["order_products__prior"],
@@ -128,8 +121,7 @@ def order_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders in both the history and target sets, and lines filed under the other set: three
-    counts, all reported."""
+    """Orders in both the history and target sets, and lines filed under the other set: three counts, all reported."""
     t = _inputs(spark, data_dir, ("shop_orders", "order_products__prior",
                                   "order_products__train"))
     return qc.leakage_check(t["shop_orders"], t["order_products__prior"],

@@ -47,8 +47,7 @@ def order_f1_at_k(spark, data_dir):
 
 
 def evaluation_summary(spark, data_dir):
-    """ROC-AUC, average precision, F1 at 0.5 and Order-F1 at 10 of the formula score in one
-    record."""
+    """ROC-AUC, average precision, F1 at 0.5 and Order-F1 at 10 of the formula score in one record."""
     return m.evaluation_summary(formula_scored(spark, data_dir), k=10, t=0.5)
 
 

@@ -29,8 +29,7 @@ def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing, infinite and distinct counts of every feature column; constants flagged, not
-    dropped."""
+    """Missing, infinite and distinct counts of every feature column; constants flagged, not dropped."""
     return pf.feature_profile(_features(spark, data_dir))
 
 
