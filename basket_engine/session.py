@@ -53,12 +53,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's shared checkpoint folder, choosing one only if unset.
 
     On a cluster ``spark.checkpoint.dir`` names shared storage and is used as
-    is. A local session without it gets a fresh folder under the system
-    temporary directory, which is only suitable for single-machine runs.
+    is; a cluster session without it is an error. A local session without it
+    gets a fresh folder under the system temporary directory.
     """
     sc = spark.sparkContext
     current = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not current:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder on shared storage: "
+                               "jobs checkpoint and keep state there")
         current = tempfile.mkdtemp(prefix="basket-ckpt-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(current)
