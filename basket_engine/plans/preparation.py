@@ -130,3 +130,11 @@ def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     model = pp.preprocessing_pipeline(fitted).fit(sided.filter(F.col("side") == "train"))
     return model.transform(f).select("user_id", "product_id", "y",
                                      vector_to_array("features").alias("features"))
+
+
+def feature_drift_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and missing rate of every numeric feature on both sides of the
+    holdout, with the standardized gap between the side means."""
+    f = _features(spark, data_dir)
+    numeric, _ = pp.assign_roles(f)
+    return pp.split_drift(pp.with_side(f, pp.user_group_split(f, TEST_SIZE, SPLIT_SEED)), numeric)

@@ -147,3 +147,16 @@ def test_assigned_roles_equal_reported_roles(spark, sf0001):
     f = q._features(spark, sf0001)
     numeric, categorical = pp.roles_of(pp.column_roles(f))
     assert pp.assign_roles(f) == (numeric, categorical)
+
+
+def test_split_drift_brute_force(spark):
+    import statistics
+    # Made-up rows for the test: two sides, a gap, NaN and NULL values.
+    rows = [(1, "train", 1.0), (2, "train", 3.0), (3, "train", float("nan")),
+            (4, "valid", 5.0), (5, "valid", None), (6, "valid", 7.0)]
+    df = spark.createDataFrame(rows, "user_id long, side string, x double")
+    r = pp.split_drift(df, ["x"]).first()
+    vals = [1.0, 3.0, 5.0, 7.0]
+    assert (r.train_mean, r.valid_mean) == (2.0, 6.0)
+    assert r.std_mean_gap == pytest.approx(4.0 / statistics.pstdev(vals))
+    assert r.train_missing_pct == pytest.approx(100 / 3) and r.valid_missing_pct == pytest.approx(100 / 3)
