@@ -126,3 +126,15 @@ def test_editing_target_lines_changes_only_labels(spark, sf0001):
     assert a.keys() == b.keys()
     for k in a:
         assert tuple(a[k])[3:] == tuple(b[k])[3:] and b[k].y <= a[k].y
+
+
+@SETTINGS
+@given(st.sets(st.integers(1, 10_000), min_size=1, max_size=300),
+       st.sampled_from([0.1, 0.2, 0.25, 0.5, 0.9]), st.integers(0, 2**31))
+def test_holdout_size_and_layout_independence(spark, users, test_size, seed):
+    from basket_engine.operators.preprocess import user_group_split
+    df = spark.createDataFrame([(u,) for u in users], "user_id long")
+    a = {r.user_id for r in user_group_split(df, test_size, seed).filter("side = 'valid'").collect()}
+    b = {r.user_id for r in user_group_split(df.repartition(3), test_size, seed)
+         .filter("side = 'valid'").collect()}
+    assert len(a) == math.ceil(test_size * len(users)) and a == b and a <= users
