@@ -4,8 +4,8 @@
 rows that come before it (and itself) in a given order, optionally per group.
 It works in two levels so that no task sees more than one bucket:
 
-1. approximate quantiles of the order column cut each group into
-   ``n_buckets`` order-preserving buckets (the cut table has at most
+1. approximate quantiles of the order column cut each group into at least
+   128, and twice as many as there are shuffle partitions, order-preserving buckets (the cut table has at most
    groups x buckets values; it is broadcast);
 2. each bucket is totalled, and the small table of bucket totals is
    prefix-summed per group;
@@ -20,11 +20,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 128
+MIN_BUCKETS = 128
+
+
+def _bucket_count(df: DataFrame) -> int:
+    """Buckets follow the shuffle partitions, which are set to suit the data."""
+    return max(MIN_BUCKETS, 2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def ordered_prefix_sums(df: DataFrame, order_col: str, sum_cols, group_cols=(),
-                        tie_break=(), n_buckets: int = DEFAULT_BUCKETS,
+                        tie_break=(), n_buckets: int | None = None,
                         prefix: str = "cum_") -> DataFrame:
     """Return ``df`` with ``<prefix><c>`` = running sum of ``c`` in ascending
     (order_col, *tie_break) order within each group, current row included.
@@ -33,8 +38,9 @@ def ordered_prefix_sums(df: DataFrame, order_col: str, sum_cols, group_cols=(),
     cut points per group is broadcast).
     """
     group_cols, tie_break, sum_cols = list(group_cols), list(tie_break), list(sum_cols)
+    n_buckets = n_buckets or _bucket_count(df)
     probs = [i / n_buckets for i in range(1, n_buckets)]
-    pct = F.percentile_approx(F.col(order_col), probs, 10_000).alias("_cuts")
+    pct = F.percentile_approx(F.col(order_col), probs, max(10_000, 20 * n_buckets)).alias("_cuts")
     if group_cols:
         cuts = df.groupBy(*group_cols).agg(pct)
         # One row per group, a bounded table: broadcast.
@@ -66,7 +72,7 @@ def ordered_prefix_sums(df: DataFrame, order_col: str, sum_cols, group_cols=(),
 
 
 def exact_medians(long: DataFrame, group_col: str = "column_name",
-                  value_col: str = "value", n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                  value_col: str = "value", n_buckets: int | None = None) -> DataFrame:
     """Exact median of ``value_col`` per group of a long table (NULLs and
     NaN must already be removed): the middle value, or the mean of the two
     middle values for an even count.

@@ -19,8 +19,6 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """Return ``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df``.
 
     Meant for dimension tables read from files (catalogue, aisles,
-    departments), whose count is a cheap metadata-sized job. The count stops
-    early: it only has to learn whether the bound is exceeded.
+    departments), whose count is a cheap job: each partition sends one number.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df

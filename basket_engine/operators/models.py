@@ -34,7 +34,7 @@ log = logging.getLogger(__name__)
 # job at a time, and each run record says which preset produced it.
 PRESETS: dict[str, dict[str, dict]] = {
     "logreg": {
-        "full": {"max_iter": 1000, "c": 1.0, "balanced": True, "tol": 1e-4},
+        "full": {"max_iter": 1000, "c": 1.0, "balanced": True, "tol": 1e-6},
     },
     "xgb": {
         "full": {"n_trees": 2000, "learning_rate": 0.05, "max_depth": 6, "subsample": 0.8,
@@ -96,7 +96,7 @@ def build_classifier(model: str, params: dict, n_weight: float, seed: int,
                                 maxIter=int(params["max_iter"]),
                                 regParam=1.0 / (float(params["c"]) * float(n_weight)),
                                 elasticNetParam=0.0, standardization=False,
-                                tol=float(params.get("tol", 1e-4)))
+                                tol=float(params.get("tol", 1e-6)))
         if weight:
             lr.setWeightCol(weight)
         return lr
@@ -163,10 +163,10 @@ def train_evaluate(features: DataFrame, model: str = "logreg", preset: str = "fu
     if not check["passed"]:
         raise TrainingSetError(f"training side has {check['n_rows']} rows and "
                                f"{check['n_classes']} classes; need 100 rows and 2 classes")
+    started = time.perf_counter()
     fitted = pp.fit_preprocessing(train, numeric, categorical)
     n_train = check["n_rows"]
     clf = build_classifier(model, params, n_weight=n_train, seed=seed)
-    started = time.perf_counter()
     pipeline_model = pp.preprocessing_pipeline(fitted, clf).fit(train)
     train_secs = time.perf_counter() - started
     scored = score(pipeline_model, valid).checkpoint(eager=True)

@@ -1,9 +1,8 @@
 """Training runs over the feature table, and what is done with a model.
 
-The boosted runs use the ``quick`` preset (20 trees) by default: MLlib
-builds one tree per job, so the full settings (2,000 and 4,000 trees) are
-kept as the ``full`` preset for clusters with the time for them. Each run
-record names its preset.
+The boosted runs train 2,000 and 4,000 trees. MLlib builds one tree after the
+other, so a trial run may name the ``quick`` preset of 20 trees. Each run record
+names its preset.
 """
 
 from __future__ import annotations
@@ -20,20 +19,24 @@ from basket_engine.operators import preprocess as pp
 from basket_engine.plans.features import feature_table_build
 from basket_engine.session import work_dir
 from basket_engine.sources.sinks import write_json_record, write_single_csv
+from basket_engine.sources.tables import read_features
 
 SEED = 42
 TEST_SIZE = 0.2
 TOP_K = 10
-BOOSTED_PRESET = "quick"
+BOOSTED_PRESET = "full"
 
 
 def run_model(spark, data_dir, model, preset="full", record_dir=None, model_dir=None, split=None,
-         save=True):
-    """Train and evaluate one model. With ``save`` the fitted pipeline and the
-    run record (JSON) are stored, by default under the session's work folder."""
-    features = feature_table_build(spark, data_dir)
-    result = md.train_evaluate(features, model, preset=preset, seed=SEED, test_size=TEST_SIZE,
-                               k=TOP_K, split=split)
+              save=True, features=None, seed=SEED, test_size=TEST_SIZE, k=TOP_K, overrides=None):
+    """Train and evaluate one model on ``features``, or on those built from
+    ``data_dir``. With ``save`` the fitted pipeline and the run record (JSON)
+    are stored, by default under the session's work folder. ``overrides``
+    replaces single settings of the preset."""
+    if features is None:
+        features = feature_table_build(spark, data_dir)
+    result = md.train_evaluate(features, model, preset=preset, seed=seed, test_size=test_size,
+                               k=k, split=split, overrides=overrides)
     if save:
         run_id = uuid.uuid4().hex[:12]
         model_dir = model_dir or work_dir(spark, f"models/{model}-{run_id}")
@@ -66,16 +69,28 @@ def train_boosted_balanced_run(spark: SparkSession, data_dir: str, preset: str =
     return md.record_frame(spark, [r.record])
 
 
+def train_stored_features(spark: SparkSession, features_path: str, model: str = "logreg",
+                          **settings) -> DataFrame:
+    """Train on a feature table written earlier: one validation run record.
+
+    ``settings`` are those of :func:`run_model`: seed, test_size, k, preset,
+    overrides and where to store the results."""
+    r = run_model(spark, None, model, features=read_features(spark, features_path), **settings)
+    return md.record_frame(spark, [r.record])
+
+
 def model_comparison(spark: SparkSession, data_dir: str, record_dir: str | None = None,
-                     leaderboard_path: str | None = None) -> DataFrame:
+                     leaderboard_path: str | None = None,
+                     preset: str = BOOSTED_PRESET) -> DataFrame:
     """The three classifiers on one shared user split, ranked by ROC-AUC
     (ties by model name), metrics rounded half to even after ranking."""
-    features = feature_table_build(spark, data_dir)
+    stored = work_dir(spark, f"features/comparison-{uuid.uuid4().hex[:12]}")
+    feature_table_build(spark, data_dir).write.parquet(stored)
+    features = spark.read.parquet(stored)
     split = pp.user_group_split(features, TEST_SIZE, SEED).checkpoint(eager=True)
-    records = []
-    for model, preset in (("logreg", "full"), ("xgb", BOOSTED_PRESET),
-                          ("lgbm", BOOSTED_PRESET)):
-        records.append(run_model(spark, data_dir, model, preset, record_dir, split=split).record)
+    records = [run_model(spark, data_dir, model, chosen, record_dir, split=split,
+                         features=features).record
+               for model, chosen in (("logreg", "full"), ("xgb", preset), ("lgbm", preset))]
     runs = md.record_frame(spark, records)
     # Three rows: one ordered window over them is trivially bounded.
     w = Window.orderBy(F.col("roc_auc").desc_nulls_last(), F.col("model"))

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import json
 import logging
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,13 +28,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> None:
-    fs, s = _fs(spark, src)
-    _, d = _fs(spark, dst)
-    if not fs.rename(s, d):
-        raise OSError(f"could not rename {src} to {dst}")
-
-
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (markers, JSON records) in one go: to a
     temporary name first, then renamed into place, replacing an older
@@ -91,21 +83,34 @@ def write_sorted_table(df: DataFrame, path: str, keys, keep_existing: bool = Fal
     write_table(df.orderBy(*keys), path, keep_existing)
 
 
-def publish_table(df: DataFrame, path: str) -> str:
-    """Write ``df`` next to ``path`` and swap it into place by renames.
+CURRENT = "current.json"
+
 
-    Readers of ``path`` see the previous complete table until the swap, then
-    the new one; never part of a table. The previous table is kept under
-    ``<path>.previous-<time>`` (this function never deletes a table it did
-    not write in the same call).
+def publish_table(df: DataFrame, path: str, identity: str = "") -> None:
+    """Write ``df`` as a new version under ``path``, then point readers to it.
+
+    The pointer is one small file that is replaced atomically, so readers find
+    the previous complete table until the new one is whole, and at no moment
+    none. ``identity`` says what the table was made from.
     """
-    spark = df.sparkSession
-    staging = f"{path}.staging-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(staging)
-    if path_exists(spark, path):
-        rename(spark, path, f"{path}.previous-{int(time.time() * 1000)}")
-    rename(spark, staging, path)
-    return path
+    version = f"version-{uuid.uuid4().hex}"
+    df.write.parquet(f"{path}/{version}")
+    write_text_file(df.sparkSession, f"{path}/{CURRENT}",
+                    json.dumps({"version": version, "identity": identity}))
+
+
+def published_identity(spark: SparkSession, path: str) -> str | None:
+    """What the current version under ``path`` was made from; None if there is no version."""
+    text = read_text_file(spark, f"{path}/{CURRENT}")
+    return json.loads(text)["identity"] if text else None
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of a table written by ``publish_table``."""
+    text = read_text_file(spark, f"{path}/{CURRENT}")
+    if not text:
+        raise FileNotFoundError(f"no published table at {path}")
+    return spark.read.parquet(f"{path}/{json.loads(text)['version']}")
 
 
 def write_single_csv(df: DataFrame, path: str) -> None:

@@ -7,11 +7,11 @@ fails fast instead of half-way through a job.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from basket_engine.sources.sinks import path_exists
+
 LONG, DOUBLE, STRING = T.LongType(), T.DoubleType(), T.StringType()
 
 # Declared schemas of the inputs (column order is the stored order).
@@ -71,18 +71,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path:
-        return os.path.exists(path)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def require_inputs(spark: SparkSession, data_dir: str, names) -> None:
     """Fail with one error naming every missing input, before any job runs."""
-    missing = [n for n in names if not _exists(spark, table_path(data_dir, n))]
+    missing = [n for n in names if not path_exists(spark, table_path(data_dir, n))]
     if missing:
         raise MissingInputError(f"missing input tables in {data_dir}: {', '.join(missing)}")
 
@@ -110,7 +101,7 @@ class MissingColumnError(ValueError):
 
 def read_features(spark: SparkSession, path: str, required=("y", "user_id")) -> DataFrame:
     """Load a written feature table; fail when a required column is absent."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         raise MissingInputError(f"no feature table at {path}")
     df = spark.read.parquet(path)
     absent = [c for c in required if c not in df.columns]

@@ -1,16 +1,9 @@
-import datetime
-import math
 import os
 
-import duckdb
 import pytest
 
 from basket_engine.session import build_session, ensure_checkpoint_dir
 
-TABLES = ("shop_orders", "order_products__prior", "order_products__train", "products",
-          "aisles", "departments", "run_metrics")
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     s = build_session(master="local[8]", app_name="basket-tests", shuffle_partitions=8,
@@ -39,42 +32,3 @@ def sf0001(data_root):
 @pytest.fixture(scope="session")
 def odd(data_root):
     return os.path.join(data_root, "odd")
-
-
-def duck_rows(data_dir, sql):
-    con = duckdb.connect()
-    for t in TABLES:
-        p = os.path.join(data_dir, f"{t}.parquet")
-        if os.path.exists(p):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
-    rel = con.sql(sql)
-    cols = rel.columns
-    return cols, rel.fetchall()
-
-
-def _norm(v):
-    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
-        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6) + 0.0
-    if hasattr(v, "toArray"):
-        return tuple(round(x, 6) for x in v.toArray())
-    return v
-
-
-def normalise(rows):
-    out = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0)
-                                           for x in r))
-
-
-def assert_same_rows(spark_df, data_dir, sql):
-    cols, expected = duck_rows(data_dir, sql)
-    assert spark_df.columns == cols, (spark_df.columns, cols)
-    got = normalise([tuple(r) for r in spark_df.collect()])
-    exp = normalise(expected)
-    assert len(got) == len(exp), (len(got), len(exp))
-    for g, e in zip(got, exp):
-        assert g == e, (g, e)

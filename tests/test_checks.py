@@ -6,7 +6,7 @@ from basket_engine.operators import quality as qc
 from basket_engine.plans import checks as q
 from basket_engine.plans.sql_statements import sql_statement
 
-from conftest import assert_same_rows
+from sql_comparison import assert_same_rows
 
 CASES = [
     (q.input_validation, "contract_failures"),
@@ -103,3 +103,13 @@ def test_thresholds_are_strict(spark):
     assert out.n_duplicate_rows == 2 and out.violation
     df2 = spark.createDataFrame([(i, 1) for i in range(40)] + [(0, 1)], "order_id long, x long")
     assert qc.duplicate_key_check({"shop_orders": df2}, limit_pct=2 / 41 * 100).first().violation is False
+
+
+def test_a_broken_table_hides_no_other_violation(spark):
+    from basket_engine.operators.quality import quality_violations
+    # Made-up tables: one lacks its key column, the other repeats every key.
+    tables = {"aisles": spark.createDataFrame([("dairy",)], "aisle string"),
+              "products": spark.createDataFrame([(1, "Milk", 1, 1)] * 4, "product_id long, "
+                                                "product_name string, aisle_id long, department_id long")}
+    found = {(r["check"], r["dataset"], r["severity"]) for r in quality_violations(spark, tables).collect()}
+    assert ("duplicate", "aisles", "high") in found and ("duplicate", "products", "medium") in found

@@ -6,7 +6,7 @@ from basket_engine.plans import features as q
 from basket_engine.plans.sql_statements import sql_statement
 from basket_engine.sources.tables import SCHEMAS
 
-from conftest import assert_same_rows
+from sql_comparison import assert_same_rows
 
 CASES = [
     (q.purchase_lines, "history_lines"),

@@ -5,11 +5,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from basket_engine.operators import features as fe
+from basket_engine.operators.contracts import ContractViolation
 from basket_engine.plans import build_jobs
 from basket_engine.plans.features import feature_table_build
 from basket_engine.sources import sinks
 from basket_engine.sources.csv_files import LATIN1, UTF8, detect_encodings, read_csv
-from basket_engine.sources.tables import SCHEMAS, MissingInputError, read_tables
+from basket_engine.sources.tables import (BUILD_TABLES, INPUT_TABLES, SCHEMAS, MissingInputError,
+                                          read_table, read_tables)
 from basket_engine.streaming import jobs
 from basket_engine.streaming.feature_store import FeatureStore
 
@@ -26,7 +28,8 @@ def test_missing_input_fails_before_work(spark, tmp_path):
 def test_resumable_build_skips_done_stages(spark, sf0001, tmp_path):
     state = str(tmp_path / "state")
     out = str(tmp_path / "out")
-    run = build_jobs.StagedRun(spark, state)
+    inputs = build_jobs.input_fingerprint(spark, sf0001, BUILD_TABLES)
+    run = build_jobs.StagedRun(spark, f"{state}/{inputs}")
     t = read_tables(spark, sf0001, ("shop_orders", "order_products__prior",
                                     "order_products__train"))
     # A first attempt that stopped after the pair stage.
@@ -42,12 +45,23 @@ def test_resumable_build_skips_done_stages(spark, sf0001, tmp_path):
     assert _rows(again) == expected and sorted(os.listdir(out)) == before
 
 
-def test_publish_keeps_previous_until_swap(spark, tmp_path):
+def test_resumable_build_belongs_to_its_inputs(spark, sf0001, odd, tmp_path):
+    state, out = str(tmp_path / "state"), str(tmp_path / "out")
+    expected = {d: _rows(feature_table_build(spark, d)) for d in (sf0001, odd)}
+    for data in (sf0001, odd, sf0001):
+        assert _rows(build_jobs.resumable_feature_build(spark, data, out, state)) == expected[data]
+
+
+def test_published_table_is_there_at_every_moment(spark, tmp_path):
     path = str(tmp_path / "table")
-    sinks.publish_table(spark.range(3), path)
-    sinks.publish_table(spark.range(5), path)
-    assert spark.read.parquet(path).count() == 5
-    assert any(n.startswith("table.previous-") for n in os.listdir(tmp_path))
+    sinks.publish_table(spark.range(3), path, "a")
+    before = sinks.read_published(spark, path)
+    sinks.publish_table(spark.range(5), path, "b")
+    assert before.count() == 3 and sinks.read_published(spark, path).count() == 5
+    assert sinks.published_identity(spark, path) == "b"
+    with pytest.raises(Exception):
+        sinks.publish_table(spark.range(2).select(F.raise_error(F.lit("stopped"))), path, "c")
+    assert sinks.read_published(spark, path).count() == 5
 
 
 def test_keep_existing_refuses_to_overwrite(spark, tmp_path):
@@ -60,10 +74,11 @@ def test_keep_existing_refuses_to_overwrite(spark, tmp_path):
 
 def test_gated_build_reports_and_does_not_write(spark, odd, tmp_path):
     out = str(tmp_path / "features")
-    failures = build_jobs.gated_feature_build(spark, odd, out)
+    failures = build_jobs.gated_feature_build(spark, odd, out, fail=False)
     assert failures.count() > 0 and not os.path.exists(out)
-    with pytest.raises(Exception):
-        build_jobs.gated_feature_build(spark, odd, out, fail=True)
+    with pytest.raises(ContractViolation):
+        build_jobs.gated_feature_build(spark, odd, out)
+    assert not os.path.exists(out)
 
 
 def test_gated_build_writes_on_clean_inputs(spark, tmp_path):
@@ -115,8 +130,15 @@ def test_encoding_detection_and_exact_text(spark, tmp_path):
     latin.write_bytes(text.encode("latin-1"))
     utf = tmp_path / "utf.csv"
     utf.write_bytes(text.encode("utf-8"))
-    enc = detect_encodings(spark, [str(latin), str(utf)])
-    assert enc == {str(latin): LATIN1, str(utf): UTF8}
+    spaced = tmp_path / "my exports"
+    spaced.mkdir()
+    (spaced / "one file.csv").write_bytes(text.encode("latin-1"))
+    (spaced / "two+%41.csv").write_bytes(text.encode("utf-8"))
+    enc = detect_encodings(spark, [str(latin), str(utf), str(spaced)])
+    assert {p.rsplit("/", 1)[-1]: e for p, e in enc.items()} == {
+        "latin.csv": LATIN1, "utf.csv": UTF8, "one file.csv": LATIN1, "two+%41.csv": UTF8}
+    names = [r.product_name for r in read_csv(spark, str(spaced), SCHEMAS["products"]).collect()]
+    assert sorted(names) == sorted(2 * ['Crème, "fraîche"', "  padded  ", ""])
     for path in (latin, utf):
         rows = sorted(tuple(r) for r in read_csv(spark, str(path), SCHEMAS["products"]).collect())
         assert rows == [(1, 'Crème, "fraîche"', 1, 1), (2, "  padded  ", 2, 1), (3, "", 3, 2)]
@@ -176,3 +198,17 @@ def test_metrics_files_from_a_folder(spark, tmp_path):
     (lines / "part.json").write_text(json.dumps(good) + "\n" + json.dumps(good) + "\n")
     runs2, _ = scan_runs(spark, str(lines / "*.json"), json_lines=True)
     assert runs2.count() == 2
+
+
+def test_build_from_csv_equals_build_from_parquet(spark, sf0001, tmp_path):
+    folder = tmp_path / "csv export"
+    folder.mkdir()
+    for i, name in enumerate(INPUT_TABLES):
+        # A missing gap is an empty field; encodings alternate.
+        text = read_table(spark, sf0001, name).toPandas().to_csv(index=False, na_rep="")
+        (folder / f"{name}.csv").write_bytes(text.encode(("utf-8", "latin-1")[i % 2]))
+    got = build_jobs.csv_feature_build(spark, str(folder), str(tmp_path / "out"))
+    assert _rows(got) == _rows(feature_table_build(spark, sf0001))
+    (folder / "aisles.csv").rename(folder / "other.csv")
+    with pytest.raises(MissingInputError):
+        build_jobs.csv_feature_build(spark, str(folder))

@@ -5,7 +5,7 @@ from basket_engine.operators import metrics as m
 from basket_engine.plans import evaluation as q
 from basket_engine.plans.sql_statements import sql_statement
 
-from conftest import assert_same_rows
+from sql_comparison import assert_same_rows
 
 CASES = [
     (q.roc_auc, "roc_auc"),

@@ -8,7 +8,7 @@ from basket_engine.operators import preprocess as pp
 from basket_engine.plans import preparation as q
 from basket_engine.plans.sql_statements import sql_statement
 
-from conftest import assert_same_rows, duck_rows
+from sql_comparison import assert_same_rows, duck_rows
 
 CASES = [
     (q.label_distribution, "label_balance"),
