@@ -63,13 +63,16 @@ def _words(line: Column) -> Column:
 
 
 def word_rarity(docs: DataFrame, text: str = "text") -> dict[str, float]:
-    """Inverse document frequency, over all documents, of every word in the notices."""
+    """Inverse document frequency, over all documents, of every word in the notices.
+
+    A word that no document holds has 0: it cannot place a notice anywhere.
+    """
     known = sorted({w for _, notice, _ in NOTICES for w in notice.split()})
     held = F.array_distinct(F.filter(_words(_line(F.col(f"`{text}`"))), lambda w: w.isin(known)))
     counts = docs.select(F.explode_outer(held).alias("word")).dropna().groupBy("word").count()
     holders = {r["word"]: r["count"] for r in counts.collect()}
     total = docs.count()
-    return {w: math.log((total + 1) / (holders.get(w, 0) + 1)) for w in known}
+    return {w: math.log((total + 1) / holders[w]) if w in holders else 0.0 for w in known}
 
 
 def _index(rarity: dict[str, float]) -> tuple[dict[str, list[tuple[int, int]]], list[list[str]]]:

@@ -4,8 +4,9 @@ A configuration is a multiset of piece lengths that fits one sequence. The
 linear program that covers the histogram of lengths with as few configurations
 as possible is solved by multiplicative weights: a knapsack over the lengths
 finds the configuration worth most at the current weights, and lengths that it
-covers lose weight. Whole multiples of well-filled configurations are kept, and
-what remains of the histogram goes in by best fit, longest pieces first. All
+covers lose weight. Whole multiples of well-filled configurations are kept where
+that saves sequences, and what remains of the histogram goes in by best fit,
+longest pieces first. All
 this happens on at most ``capacity`` counts; Spark then gives each piece the
 place that the rank of its length decides.
 """
@@ -32,9 +33,10 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 CAPACITY = 2048
 ROUNDS = 200
 FILLED = 0.999
-CACHED_WORDS = 1 << 18
+CACHED_WORDS = 1 << 17
 SALTS = 64
-ARRAY_BYTES = 16 << 20
+ROWS = 256                # documents turned into Python strings at a time
+ARRAY_BYTES = 4 << 20
 # How byte-level BPE vocabularies part a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -114,7 +116,8 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int =
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = text_encoder(path).encode
-        for batch in batches:
+        for batch in (whole.slice(i, ROWS) for whole in batches
+                      for i in range(0, whole.num_rows, ROWS)):
             names, rows, size = batch.schema.field(0).type, [], 0
 
             def packed() -> pa.RecordBatch:
@@ -219,22 +222,23 @@ def _best_fit(left: dict[int, int], capacity: int) -> Counter:
 
 def plan_sequences(histogram: dict[int, int], capacity: int = CAPACITY) -> list[tuple[tuple, int]]:
     """Configurations with whole numbers of sequences that hold exactly the histogram."""
-    left = {x: n for x, n in histogram.items() if 0 < x < capacity and n}
-    plan: Counter = Counter()
-    if histogram.get(capacity):
-        plan[((capacity, 1),)] = histogram[capacity]
-    if left:
-        cover = fractional_cover(left, capacity)
-        for config, times in sorted(cover.items(), key=lambda x: -x[1]):
-            if sum(x * n for x, n in config) < FILLED * capacity:
-                continue
-            whole = min([int(times), *[left[x] // n for x, n in config]])
-            if whole:
-                plan[config] += whole
-                for x, n in config:
-                    left[x] -= n * whole
-        plan.update(_best_fit({x: n for x, n in left.items() if n}, capacity))
-    return sorted(plan.items())
+    pieces = {x: n for x, n in histogram.items() if 0 < x < capacity and n}
+    full = Counter({((capacity, 1),): histogram[capacity]} if histogram.get(capacity) else {})
+    if not pieces:
+        return sorted(full.items())
+    left, plan = dict(pieces), Counter()
+    for config, times in sorted(fractional_cover(pieces, capacity).items(), key=lambda x: -x[1]):
+        if sum(x * n for x, n in config) < FILLED * capacity:
+            continue
+        whole = min([int(times), *[left[x] // n for x, n in config]])
+        if whole:
+            plan[config] += whole
+            for x, n in config:
+                left[x] -= n * whole
+    plan += _best_fit({x: n for x, n in left.items() if n}, capacity)
+    # Rounded down to nothing, the program leaves everything to best fit.
+    plan = min(plan, _best_fit(pieces, capacity), key=lambda p: sum(p.values()))
+    return sorted((full + plan).items())
 
 
 def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, row_id: str = "doc_id") -> DataFrame:
