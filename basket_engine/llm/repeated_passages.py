@@ -18,13 +18,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basket_engine.operators.joins import bounded_broadcast
 from basket_engine.session import ensure_checkpoint_dir
 
 WINDOW = 50
 SEED_WORDS = 6            # words in the runs that minimisers are taken from
 CACHED_WORDS = 1 << 18
-BUCKET_WORDS = 1 << 20    # words sorted at a time, cut where the minimiser changes
+BUCKET_BYTES = 4 << 20    # words sorted at a time, cut where the minimiser changes
 STRINGS = 4_096
+MAX_BROADCAST = 200_000   # documents with something to cut; with more, texts are shuffled once
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)  # odd, so that they have inverses modulo 2^64
 
 
@@ -36,6 +38,10 @@ class _WordHashes(dict):
         return code
 
 
+def _hashes(words: list[bytes], known: _WordHashes) -> np.ndarray:
+    return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+
+
 def _words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").split()
 
@@ -83,10 +89,10 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int, seed_words: int,
             parts = _words(text)
             if len(parts) < window or key is None:
                 continue
-            words = np.fromiter(map(hashes.__getitem__, parts), np.uint64, len(parts))
+            words = _hashes(parts, hashes)
             for start, count, lowest in zip(*(x.tolist() for x in super_kmers(
                     words, window, seed_words))):
-                packed = words[start:start + count + window - 1].tobytes()
+                packed = b" ".join(parts[start:start + count + window - 1])
                 digest = xxhash.xxh3_128_digest(packed)
                 if not with_words:
                     places.append((digest, key, start))
@@ -105,11 +111,11 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int, seed_words: int,
                 [n for n, _ in kinds])
 
 
-def _earlier(strings: list[tuple], window: int) -> Iterator[tuple]:
+def _earlier(strings: list[tuple], window: int, known: _WordHashes) -> Iterator[tuple]:
     """(digest, first window, windows, smallest id) where a string's window has an earlier owner."""
     digests, packed, first_ids, last_ids = zip(*strings)
-    lengths = np.array([len(p) // 8 for p in packed])
-    words = np.frombuffer(b"".join(packed), np.uint64)
+    lengths = np.array([p.count(b" ") + 1 for p in packed])
+    words = _hashes(b" ".join(packed).split(), known)
     begins = np.cumsum(lengths) - lengths
     windows = lengths - window + 1
     owner = np.repeat(np.arange(len(strings)), windows)
@@ -145,10 +151,10 @@ def passage_owners(docs: DataFrame, row_id: str = "doc_id", text: str = "text",
 
     def sort_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
-        size, last = 0, None
+        size, last, known = 0, None, _WordHashes()
 
         def found() -> Iterator[pa.RecordBatch]:
-            rows = list(_earlier(held, window))
+            rows = list(_earlier(held, window, known))
             for i in range(0, len(rows), STRINGS):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, k) for c, k in zip(zip(*rows[i:i + STRINGS]), kinds)],
@@ -159,7 +165,7 @@ def passage_owners(docs: DataFrame, row_id: str = "doc_id", text: str = "text",
             columns = [batch[c].to_pylist() for c in
                        ("minimiser", "digest", "words", "first_id", "last_id")]
             for minimiser, *string in zip(*columns):
-                if size > BUCKET_WORDS and minimiser != last:
+                if size > BUCKET_BYTES and minimiser != last:
                     yield from found()
                     held, size = [], 0
                 last = minimiser
@@ -168,7 +174,7 @@ def passage_owners(docs: DataFrame, row_id: str = "doc_id", text: str = "text",
                     held[-1] = (*old[:2], min(old[2], string[2]), max(old[3], string[3]))
                 else:
                     held.append(tuple(string))
-                    size += len(string[1]) // 8
+                    size += len(string[1])
         if held:
             yield from found()
 
@@ -200,6 +206,7 @@ def drop_repeated_passages(docs: DataFrame, row_id: str = "doc_id", text: str =
     kind = docs.schema[row_id].dataType.simpleString()
     ranges = (passage_owners(docs, row_id, text, window).groupBy(row_id)
               .agg(F.flatten(F.collect_set(F.array("first_word", "last_word"))).alias("covered")))
+    ranges = bounded_broadcast(ranges.checkpoint(), MAX_BROADCAST)
     joined = docs.select(F.col(f"`{row_id}`"), F.col(f"`{text}`")).join(ranges, row_id, "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

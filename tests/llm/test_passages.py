@@ -22,9 +22,9 @@ def plain_cut(texts, window):
     return kept
 
 
-@pytest.mark.parametrize("window, limit", [(3, repeated_passages.BUCKET_WORDS), (8, 1)])
+@pytest.mark.parametrize("window, limit", [(3, repeated_passages.BUCKET_BYTES), (8, 1)])
 def test_cut_equals_a_plain_comparison(spark, monkeypatch, window, limit):
-    monkeypatch.setattr(repeated_passages, "BUCKET_WORDS", limit)
+    monkeypatch.setattr(repeated_passages, "BUCKET_BYTES", limit)
     rng = random.Random(window)
     shared = [" ".join(rng.choices("abcdefg", k=12)) for _ in range(6)]
     texts = {i: "\t".join(rng.choice([rng.choice(shared), " ".join(rng.choices("abcdé", k=5))])
