@@ -19,7 +19,7 @@ def test_logreg_run_learns_and_repeats(spark, sf0001):
 @pytest.mark.parametrize("query,name", [(q.train_boosted_run, "xgb"),
                                         (q.train_boosted_balanced_run, "lgbm")])
 def test_boosted_runs_learn(spark, sf0001, query, name):
-    r = query(spark, sf0001).first()
+    r = query(spark, sf0001, preset="quick").first()
     assert r.model == name and r.roc_auc >= 0.75
 
 
@@ -58,3 +58,12 @@ def test_calibration_bins_cover_every_validation_row(spark, sf0001):
     n_valid = q.score_candidates(spark, sf0001).count()
     assert sum(b.n_rows for b in bins) == n_valid
     assert all(b.lower <= b.mean_score <= b.upper for b in bins)
+
+
+def test_stored_features_train_like_built_ones(spark, sf0001, tmp_path):
+    path = str(tmp_path / "features")
+    feature_table_build(spark, sf0001).write.parquet(path)
+    stored = q.train_stored_features(spark, path, seed=7, test_size=0.3, k=5).first()
+    assert stored.topk == 5 and stored.roc_auc >= 0.7
+    share = stored.n_valid / (stored.n_valid + stored.n_train)
+    assert 0.2 < share < 0.4
