@@ -5,12 +5,15 @@ the short word runs inside it, and neighbouring windows mostly share one. Such
 windows travel together, as one packed string, to the bucket of their
 minimiser: a string of r windows has r + 49 words instead of 50 r. Equal
 windows have equal minimisers, so each bucket can sort its windows and knows
-every document in which they start.
+every document in which they start. A bucket too large for memory, such as that
+of a phrase in most documents, hands its windows on one by one, and Spark
+aggregates them by their hashes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +28,7 @@ WINDOW = 50
 SEED_WORDS = 6            # words in the runs that minimisers are taken from
 CACHED_WORDS = 1 << 18
 BUCKET_BYTES = 4 << 20    # words sorted at a time, cut where the minimiser changes
+LARGE_BUCKET = 4          # times that size, from which one minimiser's windows are handed on
 STRINGS = 4_096
 MAX_BROADCAST = 200_000   # documents with something to cut; with more, texts are shuffled once
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)  # odd, so that they have inverses modulo 2^64
@@ -93,16 +97,15 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int, seed_words: int,
             for start, count, lowest in zip(*(x.tolist() for x in super_kmers(
                     words, window, seed_words))):
                 packed = b" ".join(parts[start:start + count + window - 1])
-                digest = xxhash.xxh3_128_digest(packed)
                 if not with_words:
-                    places.append((digest, key, start))
-                elif digest in strings:
-                    held = strings[digest]
-                    held[3], held[4] = min(held[3], key), max(held[4], key)
+                    places.append((xxhash.xxh3_128_digest(packed), key, start))
+                elif packed in strings:
+                    held = strings[packed]
+                    held[2], held[3] = min(held[2], key), max(held[3], key)
                 else:
-                    strings[digest] = [digest, lowest - (1 << 63), packed, key, key]
+                    strings[packed] = [lowest - (1 << 63), packed, key, key]
         rows = list(strings.values()) if with_words else places
-        kinds = ([("digest", pa.binary()), ("minimiser", pa.int64()), ("words", pa.binary()),
+        kinds = ([("minimiser", pa.int64()), ("words", pa.binary()),
                   ("first_id", kind), ("last_id", kind)] if with_words
                  else [("digest", pa.binary()), ("row_id", kind), ("start", pa.int64())])
         for at in range(0, len(rows), STRINGS):
@@ -111,17 +114,35 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int, seed_words: int,
                 [n for n, _ in kinds])
 
 
-def _earlier(strings: list[tuple], window: int, known: _WordHashes) -> Iterator[tuple]:
-    """(digest, first window, windows, smallest id) where a string's window has an earlier owner."""
-    digests, packed, first_ids, last_ids = zip(*strings)
+def _windows(packed: list[bytes], window: int, known: _WordHashes) -> tuple[np.ndarray, ...]:
+    """String, place in it and two hashes of every window of packed strings."""
     lengths = np.array([p.count(b" ") + 1 for p in packed])
     words = _hashes(b" ".join(packed).split(), known)
     begins = np.cumsum(lengths) - lengths
     windows = lengths - window + 1
-    owner = np.repeat(np.arange(len(strings)), windows)
+    owner = np.repeat(np.arange(len(packed)), windows)
     inside = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
     at = begins[owner] + inside
-    one, two = (_run_hashes(words, window, base)[at] for base in BASES)
+    return owner, inside, *(_run_hashes(words, window, base)[at] for base in BASES)
+
+
+def _single_windows(strings: list[tuple], window: int, known: _WordHashes) -> Iterator[tuple]:
+    """Every window as a row of its own: (digest, place, 1, smallest id, largest id, two hashes)."""
+    packed, first_ids, last_ids = zip(*strings)
+    digests = [xxhash.xxh3_128_digest(p) for p in packed]
+    owner, inside, one, two = _windows(packed, window, known)
+    for i, at, *hashes in zip(owner.tolist(), inside.tolist(), one.view(np.int64).tolist(),
+                              two.view(np.int64).tolist()):
+        yield digests[i], at, 1, first_ids[i], last_ids[i], *hashes
+
+
+def _earlier(strings: list[tuple], window: int, known: _WordHashes) -> Iterator[tuple]:
+    """(digest, first window, windows, smallest id) where a string's window has an earlier owner.
+
+    Padded with nulls to the columns of ``_single_windows``.
+    """
+    packed, first_ids, last_ids = zip(*strings)
+    owner, inside, one, two = _windows(packed, window, known)
     order = np.lexsort((two, one))
     one, two = one[order], two[order]
     new = np.concatenate([[True], (one[1:] != one[:-1]) | (two[1:] != two[:-1])])
@@ -134,11 +155,12 @@ def _earlier(strings: list[tuple], window: int, known: _WordHashes) -> Iterator[
     starts = np.flatnonzero(breaks)
     counts = np.diff(np.concatenate([starts, [len(owner)]]))
     for i, n in zip(starts[useful[starts]].tolist(), counts[useful[starts]].tolist()):
-        yield digests[owner[i]], int(inside[i]), n, lowest[i].item()
+        yield (xxhash.xxh3_128_digest(packed[owner[i]]), int(inside[i]), n, lowest[i].item(),
+               None, None, None)
 
 
 def passage_owners(docs: DataFrame, row_id: str = "doc_id", text: str = "text",
-                   window: int = WINDOW) -> DataFrame:
+                   window: int = WINDOW, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Columns (row_id, first_word, last_word): words that an earlier document's passage covers.
 
     A window counts when the same words also start in a document with a smaller
@@ -151,41 +173,52 @@ def passage_owners(docs: DataFrame, row_id: str = "doc_id", text: str = "text",
 
     def sort_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
-        size, last, known = 0, None, _WordHashes()
+        size, last, large, known = 0, None, False, _WordHashes()
+        names = ["digest", "at", "windows", "first_id", "last_id", "one", "two"]
 
         def found() -> Iterator[pa.RecordBatch]:
-            rows = list(_earlier(held, window, known))
-            for i in range(0, len(rows), STRINGS):
+            rows = (_single_windows if large else _earlier)(held, window, known)
+            for some in batched(rows, STRINGS):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, k) for c, k in zip(zip(*rows[i:i + STRINGS]), kinds)],
-                    ["digest", "at", "windows", "first_id"])
+                    [pa.array(c, k) for c, k in zip(zip(*some), kinds)], names)
 
         for batch in batches:
-            kinds = [pa.binary(), pa.int64(), pa.int64(), batch.schema.field("first_id").type]
-            columns = [batch[c].to_pylist() for c in
-                       ("minimiser", "digest", "words", "first_id", "last_id")]
+            kind = batch.schema.field("first_id").type
+            kinds = [pa.binary(), pa.int64(), pa.int64(), kind, kind, pa.int64(), pa.int64()]
+            columns = [batch[c].to_pylist() for c in ("minimiser", "words", "first_id", "last_id")]
             for minimiser, *string in zip(*columns):
-                if size > BUCKET_BYTES and minimiser != last:
+                if minimiser != last:
+                    if held and (large or size > bucket_bytes):
+                        yield from found()
+                        held, size = [], 0
+                    large = False
+                elif size > LARGE_BUCKET * bucket_bytes:
+                    large = True
                     yield from found()
                     held, size = [], 0
                 last = minimiser
                 if held and held[-1][0] == string[0]:  # the same string from another task
                     old = held[-1]
-                    held[-1] = (*old[:2], min(old[2], string[2]), max(old[3], string[3]))
+                    held[-1] = (old[0], min(old[1], string[1]), max(old[2], string[2]))
                 else:
                     held.append(tuple(string))
-                    size += len(string[1])
+                    size += len(string[0])
         if held:
             yield from found()
 
     strings = read.mapInArrow(
         lambda batches: _cut(batches, window, seed_words, True),
-        f"digest binary, minimiser long, words binary, first_id {kind}, last_id {kind}")
+        f"minimiser long, words binary, first_id {kind}, last_id {kind}")
     places = read.mapInArrow(lambda batches: _cut(batches, window, seed_words, False),
                              f"digest binary, row_id {kind}, start long")
-    earlier = (strings.repartition("minimiser").sortWithinPartitions("minimiser", "digest")
-               .mapInArrow(sort_windows,
-                           f"digest binary, at long, windows long, first_id {kind}").checkpoint())
+    found = (strings.repartition("minimiser").sortWithinPartitions("minimiser", "words")
+             .mapInArrow(sort_windows, f"digest binary, at long, windows long, first_id {kind}, "
+                                       f"last_id {kind}, one long, two long").checkpoint())
+    single = found.filter("one IS NOT NULL")
+    owners = single.groupBy("one", "two").agg(F.min("first_id").alias("owner"))
+    late = (single.join(owners, ["one", "two"]).filter("owner < last_id")
+            .select("digest", "at", "windows", F.col("owner").alias("first_id")))
+    earlier = found.filter("one IS NULL").select(late.columns).unionByName(late)
     first = F.col("start") + F.col("at")
     return (places.join(earlier, "digest").filter(F.col("first_id") < F.col("row_id"))
             .select(F.col("row_id").alias(row_id), first.alias("first_word"),
@@ -193,7 +226,7 @@ def passage_owners(docs: DataFrame, row_id: str = "doc_id", text: str = "text",
 
 
 def drop_repeated_passages(docs: DataFrame, row_id: str = "doc_id", text: str = "text",
-                           window: int = WINDOW) -> DataFrame:
+                           window: int = WINDOW, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Texts without the words that an earlier document's passages cover.
 
     Returns one row per input row: the id, ``n_words``, ``n_removed`` and
@@ -204,7 +237,7 @@ def drop_repeated_passages(docs: DataFrame, row_id: str = "doc_id", text: str =
     """
     ensure_checkpoint_dir(docs.sparkSession)
     kind = docs.schema[row_id].dataType.simpleString()
-    ranges = (passage_owners(docs, row_id, text, window).groupBy(row_id)
+    ranges = (passage_owners(docs, row_id, text, window, bucket_bytes).groupBy(row_id)
               .agg(F.flatten(F.collect_set(F.array("first_word", "last_word"))).alias("covered")))
     ranges = bounded_broadcast(ranges.checkpoint(), MAX_BROADCAST)
     joined = docs.select(F.col(f"`{row_id}`"), F.col(f"`{text}`")).join(ranges, row_id, "left")

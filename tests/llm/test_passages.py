@@ -23,15 +23,15 @@ def plain_cut(texts, window):
 
 
 @pytest.mark.parametrize("window, limit", [(3, repeated_passages.BUCKET_BYTES), (8, 1)])
-def test_cut_equals_a_plain_comparison(spark, monkeypatch, window, limit):
-    monkeypatch.setattr(repeated_passages, "BUCKET_BYTES", limit)
+def test_cut_equals_a_plain_comparison(spark, window, limit):
     rng = random.Random(window)
     shared = [" ".join(rng.choices("abcdefg", k=12)) for _ in range(6)]
     texts = {i: "\t".join(rng.choice([rng.choice(shared), " ".join(rng.choices("abcdé", k=5))])
                           for _ in range(rng.randint(0, 8))) for i in range(120)}
     texts |= {500: None, 501: "", 502: "a " * 2_000, 503: "a " * 1_000}
     got = repeated_passages.drop_repeated_passages(
-        spark.createDataFrame(list(texts.items()), SCHEMA), window=window).collect()
+        spark.createDataFrame(list(texts.items()), SCHEMA), window=window,
+        bucket_bytes=limit).collect()
     assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["text"]) for r in got} == plain_cut(
         texts, window)
 
