@@ -133,16 +133,17 @@ def training_set_check(df: DataFrame, min_rows: int = 100) -> DataFrame:
                       ((F.col("n_rows") >= min_rows) & (F.col("n_classes") == 2)).alias("passed"))
 
 
-def approx_product_buyers(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_product_buyers(lines: DataFrame, lg_k: int = 12) -> DataFrame:
     """Per product: exact lines and reorder rate, estimated distinct buyers.
 
     One aggregation by product with mergeable sketches: the line table is
     shuffled once as per-product partial aggregates, never as (user,
-    product) pairs. The estimate is clamped to [1, lines].
+    product) pairs. A sketch has 2^lg_k slots and starts small, so the many
+    rare products cost little. The estimate is clamped to [1, lines].
     """
     agg = lines.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("prod_cnt"),
-        F.approx_count_distinct("user_id", rsd).alias("_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("_est"),
         F.avg("reordered").alias("prod_avg_reorder_rate"))
     est = F.least(F.greatest(F.col("_est"), F.lit(1)), F.col("prod_cnt")).cast("bigint")
     return agg.select("product_id", "prod_cnt", est.alias("prod_users_est"),
