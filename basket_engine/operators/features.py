@@ -231,6 +231,13 @@ def pair_history(orders: DataFrame, prior_lines: DataFrame, train_lines: DataFra
                         F.col("max_prior_ordnum") - F.col("last_prior_ordnum")))
 
 
+def labelled_history(orders: DataFrame, prior_lines: DataFrame,
+                     train_lines: DataFrame) -> DataFrame:
+    """Labelled pair statistics without popularity and catalogue ids: the rows
+    of the feature table for jobs that need no product columns."""
+    return pair_history(orders, prior_lines, train_lines).filter(F.col("has_target") == 1)
+
+
 def product_side(popularity: DataFrame, products: DataFrame,
                  max_broadcast_rows: int = 1_000_000) -> DataFrame:
     """Popularity with the catalogue ids: one row per product seen in the

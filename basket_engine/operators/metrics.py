@@ -23,8 +23,6 @@ from basket_engine.functions.columns import count_if, formula_score
 from basket_engine.functions.ordering import ordered_prefix_sums
 from basket_engine.session import ensure_checkpoint_dir
 
-DEFAULT_BUCKETS = 128
-
 
 def with_formula_score(features: DataFrame) -> DataFrame:
     """Scored rows from feature rows, using the model-free formula score."""
@@ -59,13 +57,13 @@ def score_histogram(scored: DataFrame) -> DataFrame:
 
 
 def cumulative_by_score(hist: DataFrame, cols=("pos", "neg"),
-                        n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                        n_buckets: int | None = None) -> DataFrame:
     """Add ``cum_<c>`` = sum of ``c`` over all rows with score <= this one
     (ascending), for a table with one row per distinct score."""
     return ordered_prefix_sums(hist, "score", cols, n_buckets=n_buckets)
 
 
-def ranking_metrics(scored: DataFrame, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def ranking_metrics(scored: DataFrame, n_buckets: int | None = None) -> DataFrame:
     """Exact ROC-AUC and average precision from ONE histogram of scores.
 
     ROC-AUC = sum over scores of pos * (negatives below + neg / 2) / (P * N),
@@ -74,10 +72,10 @@ def ranking_metrics(scored: DataFrame, n_buckets: int = DEFAULT_BUCKETS) -> Data
     or above s is predicted positive and recall grows by pos(s) / P, so
     AP = sum of pos(s) / P * TP(s) / predicted(s).
     """
-    cum = cumulative_by_score(score_histogram(scored), n_buckets=n_buckets)
-    totals = cum.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    p_all = totals.select("P").scalar()
-    n_all = totals.select("N").scalar()
+    hist = score_histogram(scored)
+    cum = cumulative_by_score(hist, n_buckets=n_buckets)
+    totals = hist.agg(F.struct(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))).scalar()
+    p_all, n_all = totals["pos"], totals["neg"]
     pos, neg = F.col("pos").cast("double"), F.col("neg").cast("double")
     below_neg = (F.col("cum_neg") - F.col("neg")).cast("double")
     tp = (p_all - (F.col("cum_pos") - F.col("pos"))).cast("double")
@@ -97,12 +95,12 @@ def ranking_metrics(scored: DataFrame, n_buckets: int = DEFAULT_BUCKETS) -> Data
         F.when(F.col("n_pos") > 0, F.col("ap")).alias("pr_auc"), "n_pos", "n_neg")
 
 
-def roc_auc(scored: DataFrame, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def roc_auc(scored: DataFrame, n_buckets: int | None = None) -> DataFrame:
     """Exact ROC-AUC with its class counts."""
     return ranking_metrics(scored, n_buckets).select("roc_auc", "n_pos", "n_neg")
 
 
-def average_precision(scored: DataFrame, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def average_precision(scored: DataFrame, n_buckets: int | None = None) -> DataFrame:
     """Step-wise area under the precision-recall curve, ties grouped."""
     return ranking_metrics(scored, n_buckets).select("pr_auc")
 
@@ -212,16 +210,15 @@ def evaluation_summary(scored: DataFrame, k: int = 10, t: float = 0.5) -> DataFr
     spark = scored.sparkSession
     ensure_checkpoint_dir(spark)
     scored = scored.select("user_id", "product_id", "y", "score").checkpoint(eager=True)
-    rank = ranking_metrics(scored)
-    f1 = f1_at_threshold(scored, t)
-    of1 = order_f1_at_k(scored, k)
-    return spark.range(1).select(
-        rank.select("roc_auc").scalar().alias("roc_auc"),
-        rank.select("pr_auc").scalar().alias("pr_auc"),
-        f1.select("f1_at_threshold").scalar().alias("f1_at_threshold"),
-        of1.select("order_f1_topk").scalar().alias("order_f1_topk"),
+    passes = {"ranking": ranking_metrics(scored), "labels": f1_at_threshold(scored, t),
+              "baskets": order_f1_at_k(scored, k)}
+    # Each pass has one row, taken whole so that it runs once.
+    record = spark.range(1).select(*[df.select(F.struct(*df.columns)).scalar().alias(name)
+                                     for name, df in passes.items()])
+    return record.select(
+        "ranking.roc_auc", "ranking.pr_auc", "labels.f1_at_threshold", "baskets.order_f1_topk",
         F.lit(k).cast("bigint").alias("topk"),
-        rank.select((F.col("n_pos") + F.col("n_neg")).alias("n")).scalar().alias("n_rows"))
+        (F.col("ranking.n_pos") + F.col("ranking.n_neg")).alias("n_rows"))
 
 
 def approx_roc_auc(scored: DataFrame, n_bins: int = 10_000) -> DataFrame:

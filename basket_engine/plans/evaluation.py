@@ -12,23 +12,32 @@ from pyspark.sql import functions as F
 
 from basket_engine.operators import metrics as m
 from basket_engine.operators.features import product_categories
-from basket_engine.plans.features import feature_table_build
+from basket_engine.plans.features import feature_table_build, labelled_history
+from basket_engine.session import ensure_checkpoint_dir
 from basket_engine.sources.tables import read_tables
 
 
-def formula_scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every feature row with the formula score."""
-    return m.with_formula_score(feature_table_build(spark, data_dir))
+def formula_scored(spark: SparkSession, data_dir: str, stored: bool = False) -> DataFrame:
+    """Every feature row with the formula score.
+
+    ``stored`` checkpoints the four columns, for metrics that read them more
+    than once.
+    """
+    scored = m.with_formula_score(labelled_history(spark, data_dir))
+    if stored:
+        ensure_checkpoint_dir(spark)
+        scored = scored.checkpoint()
+    return scored
 
 
 def roc_auc(spark, data_dir):
     """Exact ROC-AUC of the formula score over all feature rows, ties counting one half."""
-    return m.roc_auc(formula_scored(spark, data_dir))
+    return m.roc_auc(formula_scored(spark, data_dir, stored=True))
 
 
 def average_precision(spark, data_dir):
     """Step-wise average precision of the formula score, tied scores grouped."""
-    return m.average_precision(formula_scored(spark, data_dir))
+    return m.average_precision(formula_scored(spark, data_dir, stored=True))
 
 
 def f1_at_threshold(spark, data_dir):
@@ -38,12 +47,12 @@ def f1_at_threshold(spark, data_dir):
 
 def order_f1_per_user(spark, data_dir):
     """Per shopper: the F1 of the ten best-scored candidates against the products bought again."""
-    return m.order_f1_per_user(formula_scored(spark, data_dir), 10)
+    return m.order_f1_per_user(formula_scored(spark, data_dir, stored=True), 10)
 
 
 def order_f1_at_k(spark, data_dir):
     """Order-F1 at 10: the unweighted mean of the per-shopper F1."""
-    return m.order_f1_at_k(formula_scored(spark, data_dir), 10)
+    return m.order_f1_at_k(formula_scored(spark, data_dir, stored=True), 10)
 
 
 def evaluation_summary(spark, data_dir):
@@ -53,7 +62,7 @@ def evaluation_summary(spark, data_dir):
 
 def order_f1_k_sweep(spark, data_dir):
     """Order-F1 and mean hits for basket sizes k = 1..20."""
-    return m.order_f1_k_sweep(formula_scored(spark, data_dir), 20)
+    return m.order_f1_k_sweep(formula_scored(spark, data_dir, stored=True), 20)
 
 
 def f1_threshold_sweep(spark, data_dir):
@@ -73,7 +82,7 @@ def top_k_per_user(spark, data_dir):
 
 def approx_roc_auc(spark, data_dir):
     """ROC-AUC estimated from a 10,000-bin score histogram, with exact class counts."""
-    return m.approx_roc_auc(formula_scored(spark, data_dir))
+    return m.approx_roc_auc(formula_scored(spark, data_dir, stored=True))
 
 
 def top_k_recommendations(spark, data_dir):

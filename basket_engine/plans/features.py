@@ -27,6 +27,13 @@ def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
                             t["order_products__train"], t["products"])
 
 
+def labelled_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table's rows without their product columns."""
+    t = read_tables(spark, data_dir, BUILD_TABLES)
+    return fe.labelled_history(t["shop_orders"], t["order_products__prior"],
+                               t["order_products__train"])
+
+
 def purchase_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every history line with its shopper, order number and day gap; repeats kept."""
     return _history(spark, data_dir)[1]

@@ -12,7 +12,8 @@ from pyspark.ml.functions import vector_to_array
 from basket_engine.operators import preprocess as pp
 from basket_engine.operators import profile as pf
 from basket_engine.operators.features import purchase_lines
-from basket_engine.plans.features import feature_table_build
+from basket_engine.plans.features import feature_table_build, labelled_history
+from basket_engine.session import ensure_checkpoint_dir
 from basket_engine.sources.tables import read_tables
 
 SPLIT_SEED = 42
@@ -96,7 +97,9 @@ def one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_group_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Side of every labelled shopper in the seeded, user-grouped 80/20 holdout."""
-    return pp.user_group_split(_features(spark, data_dir), TEST_SIZE, SPLIT_SEED)
+    ensure_checkpoint_dir(spark)
+    users = labelled_history(spark, data_dir).select("user_id").distinct().checkpoint()
+    return pp.user_group_split(users, TEST_SIZE, SPLIT_SEED)
 
 
 def _sided(spark, data_dir):

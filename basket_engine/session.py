@@ -24,6 +24,8 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Checkpoints that no DataFrame refers to any more leave the shared folder.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (seen rows, running counts) grows with the data: keep
     # it in RocksDB on local disk, checkpointed with the query, not on heap.
     "spark.sql.streaming.stateStore.providerClass":

@@ -1,4 +1,6 @@
 import math
+import statistics
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -150,7 +152,6 @@ def test_assigned_roles_equal_reported_roles(spark, sf0001):
 
 
 def test_split_drift_brute_force(spark):
-    import statistics
     # Made-up rows for the test: two sides, a gap, NaN and NULL values.
     rows = [(1, "train", 1.0), (2, "train", 3.0), (3, "train", float("nan")),
             (4, "valid", 5.0), (5, "valid", None), (6, "valid", 7.0)]
@@ -160,3 +161,41 @@ def test_split_drift_brute_force(spark):
     assert (r.train_mean, r.valid_mean) == (2.0, 6.0)
     assert r.std_mean_gap == pytest.approx(4.0 / statistics.pstdev(vals))
     assert r.train_missing_pct == pytest.approx(100 / 3) and r.valid_missing_pct == pytest.approx(100 / 3)
+
+
+def _present(v):
+    return v is not None and not math.isnan(v)
+
+
+def test_standardized_columns_equal_plain_statistics(spark, sf0001):
+    got = {r.column_name: r for r in q.standardize_features(spark, sf0001).collect()}
+    rows = q._features(spark, sf0001).select(*got).collect()
+    assert got
+    for c, r in got.items():
+        median = statistics.median(x[c] for x in rows if _present(x[c]))
+        filled = [float(x[c] if _present(x[c]) else median) for x in rows]
+        assert r.mean == pytest.approx(statistics.fmean(filled))
+        assert r.scale == pytest.approx(statistics.pstdev(filled) or 1.0)
+
+
+def test_one_hot_slots_follow_sorted_categories(spark, sf0001):
+    got = {}
+    for r in q.one_hot_categories(spark, sf0001).collect():
+        got.setdefault(r.column_name, {})[float(r.category)] = (r.n_rows, r.slot)
+    rows = q._features(spark, sf0001).select(*got).collect()
+    assert got
+    for c, slots in got.items():
+        counts = Counter(float(x[c]) if _present(x[c]) else -1.0 for x in rows)
+        assert slots == {v: (counts[v], i - 1 if i else None) for i, v in enumerate(sorted(counts))}
+
+
+def test_drift_compares_the_sides_of_the_holdout(spark, sf0001):
+    sides = {r.user_id: r.side for r in q.user_group_split(spark, sf0001).collect()}
+    got = q.feature_drift_by_split(spark, sf0001).collect()
+    rows = q._features(spark, sf0001).collect()
+    assert got and {x.user_id for x in rows} == set(sides)
+    for r in got:
+        for side, mean in (("train", r.train_mean), ("valid", r.valid_mean)):
+            assert mean == pytest.approx(statistics.fmean(
+                x[r.column_name] for x in rows
+                if sides[x.user_id] == side and _present(x[r.column_name])))
