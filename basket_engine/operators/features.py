@@ -88,7 +88,7 @@ def _pair_aggregates(prior_flag=None):
     ]
 
 
-def _reorder_rate() -> F.Column:
+def reorder_rate() -> F.Column:
     """times_reordered / (times_bought - 1); 0 for a single purchase."""
     return (F.when(F.col("times_bought") > 1,
                    F.col("times_reordered").cast("double")
@@ -101,7 +101,7 @@ def user_product_stats(lines: DataFrame) -> DataFrame:
     mean cart position and mean day gap (NULL and NaN skipped)."""
     agg = lines.groupBy("user_id", "product_id").agg(*_pair_aggregates())
     return agg.select("user_id", "product_id", "times_bought", "times_reordered",
-                      _reorder_rate().alias("user_prod_reorder_rate"),
+                      reorder_rate().alias("user_prod_reorder_rate"),
                       "last_prior_ordnum", "avg_add_to_cart_pos", "avg_days_since_prior")
 
 
@@ -186,7 +186,7 @@ def product_categories(products: DataFrame, aisles: DataFrame, departments: Data
                     "department_id", "department"))
 
 
-def _tagged_lines(prior_lines: DataFrame, train_lines: DataFrame) -> DataFrame:
+def tagged_lines(prior_lines: DataFrame, train_lines: DataFrame) -> DataFrame:
     """History and target lines in one relation, tagged with their set."""
     p = prior_lines.select(*LINE_COLS, F.lit(PRIOR).alias("eval_set"))
     t = train_lines.select("order_id", "product_id",
@@ -212,7 +212,7 @@ def _orders_with_user_facts(orders: DataFrame) -> DataFrame:
 def pair_history(orders: DataFrame, prior_lines: DataFrame, train_lines: DataFrame) -> DataFrame:
     """Pair statistics of ALL shoppers with the target flag and the shopper
     facts, from one join and one aggregation (see the module notes)."""
-    lines = _tagged_lines(prior_lines, train_lines)
+    lines = tagged_lines(prior_lines, train_lines)
     o = _orders_with_user_facts(orders)
     # Lines and orders both grow with the data: shuffle both on the key
     # (sort-merge, which spills) rather than broadcasting an orders table
@@ -226,7 +226,7 @@ def pair_history(orders: DataFrame, prior_lines: DataFrame, train_lines: DataFra
                 F.max("max_prior_ordnum").alias("max_prior_ordnum"),
                 F.max("has_target").alias("has_target")))
     return (agg.filter(F.col("times_bought") > 0)
-            .withColumn("user_prod_reorder_rate", _reorder_rate())
+            .withColumn("user_prod_reorder_rate", reorder_rate())
             .withColumn("orders_since_last",
                         F.col("max_prior_ordnum") - F.col("last_prior_ordnum")))
 

@@ -28,6 +28,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly in a folder."""
+    fs, p = _fs(spark, path)
+    return sorted(f.getPath().getName() for f in fs.listStatus(p) if f.isDirectory())
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job wrote itself."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (markers, JSON records) in one go: to a
     temporary name first, then renamed into place, replacing an older

@@ -122,6 +122,46 @@ def test_feature_store_merges_batches_in_any_order(spark, sf0001, tmp_path):
     assert _rows(store.features()) == expected
 
 
+def test_feature_store_rewrites_only_the_bucket_of_a_new_line(spark, sf0001, tmp_path, monkeypatch):
+    t = read_tables(spark, sf0001, ("shop_orders", "order_products__prior",
+                                    "order_products__train", "products"))
+    o, p, tr = t["shop_orders"], t["order_products__prior"], t["order_products__train"]
+    store = FeatureStore(spark, str(tmp_path / "store"), t["products"])
+    store.merge_batch(1, o, p, tr)
+    before = store.state()["folders"]
+
+    received = store._received
+
+    def without_earlier_lines(name, versions):
+        assert name == "orders" or "'<(" not in str(versions), "earlier lines are read again"
+        return received(name, versions)
+
+    monkeypatch.setattr(store, "_received", without_earlier_lines)
+    line = spark.createDataFrame(p.join(o.filter("eval_set = 'prior'"), "order_id", "left_semi")
+                                 .orderBy("order_id", "product_id").head(1), p.schema)
+    for n in (2, 3, 4):
+        store.merge_batch(n, o.limit(0), line, tr.limit(0))
+    after = store.state()["folders"]
+    assert len(before["pairs"]) > 10
+    assert sum(before["pairs"][b] != after["pairs"][b] for b in before["pairs"]) == 1
+    more = p.unionByName(line).unionByName(line).unionByName(line)
+    assert _rows(store.features()) == _rows(fe.feature_table(o, more, tr, t["products"]))
+    # The table in use and the one before it; older buckets are gone.
+    kept = [d for d in (tmp_path / "store" / "pairs").glob("version=*/bucket=*")]
+    assert len(kept) == len(before["pairs"]) + 1
+
+
+def test_feature_store_counts_lines_of_an_order_that_comes_twice(spark, odd, tmp_path):
+    t = read_tables(spark, odd, ("shop_orders", "order_products__prior",
+                                 "order_products__train", "products"))
+    o, p, tr = t["shop_orders"], t["order_products__prior"], t["order_products__train"]
+    store = FeatureStore(spark, str(tmp_path / "store"), t["products"], buckets=4)
+    store.merge_batch("first", o, p, tr)
+    store.merge_batch("second", o.filter("order_id % 2 = 0"), p.limit(0), tr.limit(0))
+    both = o.unionByName(o.filter("order_id % 2 = 0"))
+    assert _rows(store.features()) == _rows(fe.feature_table(both, p, tr, t["products"]))
+
+
 def test_encoding_detection_and_exact_text(spark, tmp_path):
     # Made-up catalogue rows with commas, quotes, accents, spaces and an empty name.
     text = ('product_id,product_name,aisle_id,department_id\n'
