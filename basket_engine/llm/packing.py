@@ -59,10 +59,12 @@ class _WordIds(dict):
 
 
 class TextEncoder:
-    """Byte-level BPE ids of whole texts, special tokens' strings being ordinary text.
+    """Byte-level BPE ids of whole texts.
 
     Reads the vocabulary of a ``tokenizers`` file and gives the ids that
-    library gives. A space before a visible character always starts a new
+    library gives: where a text holds the string of an added token, such as
+    ``<|endoftext|>``, that token's id stands, and the text around it is
+    encoded apart. A space before a visible character always starts a new
     part, so words can be looked up one by one.
     """
 
@@ -70,14 +72,16 @@ class TextEncoder:
         import tiktoken
         with open(path, encoding="utf-8") as f:
             model = json.load(f)
-        special = {t["content"] for t in model["added_tokens"]}
+        self._added = {t["content"]: array("I", [t["id"]]).tobytes() for t in model["added_tokens"]}
+        longest_first = sorted(self._added, key=len, reverse=True)
+        self._parts = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         # The file writes each byte as one visible character: itself where that is
         # printable in Latin-1, otherwise the next free one from U+0100.
         visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [b for b in range(256) if b not in visible]
         byte = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
         ranks = {bytes(byte[c] for c in token): i
-                 for token, i in model["model"]["vocab"].items() if token not in special}
+                 for token, i in model["model"]["vocab"].items() if token not in self._added}
         self._encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks,
                                            special_tokens={})
         self._words = _WordIds(self._encode)
@@ -87,6 +91,11 @@ class TextEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids as unsigned 32-bit numbers in machine (little-endian) order."""
+        first, *rest = self._parts.split(text)  # then an added token and a text by turns
+        return self._encode_plain(first) + b"".join(
+            self._encode_plain(part) if i % 2 else self._added[part] for i, part in enumerate(rest))
+
+    def _encode_plain(self, text: str) -> bytes:
         if re.search(r" \s", text):
             return self._encode(text)
         first, *rest = text.split(" ")

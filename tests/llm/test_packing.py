@@ -14,9 +14,7 @@ SCHEMA = "doc_id long, text string"
 
 @lru_cache
 def library_tokenizer():
-    t = Tokenizer.from_file(packing.default_tokenizer())
-    t.encode_special_tokens = True
-    return t
+    return Tokenizer.from_file(packing.default_tokenizer())
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +23,8 @@ def tokenizer():
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.text(alphabet=st.sampled_from(" \n\t\r  \x1c'saétß1²漢😀.,!<|>"), max_size=30))
+@given(st.lists(st.sampled_from([*" \n\t\r  \x1c'saétß1²漢😀.,!<|>", "<|endoftext|>"]),
+                max_size=30).map("".join))
 def test_ids_are_those_of_the_tokenizer_library(text):
     encoder = packing.text_encoder(packing.default_tokenizer())
     ids = np.frombuffer(encoder.encode(text), "<u4").tolist()
