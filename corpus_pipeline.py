@@ -16,8 +16,13 @@ from basket_engine.session import work_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents whose language can be told; those without any letter go."""
+    """Keep documents whose language can be told; those without any letter go.
+
+    If no document has a label to learn from, all with letters stay.
+    """
     profiles = language.train_profiles(docs)
+    if not profiles:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     told = language.identify_languages(docs, profiles)
     return told.filter(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
 

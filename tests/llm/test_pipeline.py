@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -38,3 +39,9 @@ def test_run_packs_what_is_left(spark, folder):
     packed = corpus_pipeline.run(spark, folder)
     assert {r["doc_id"] for r in packed.select("doc_id").distinct().collect()} == {
         i for i in range(21) if i != 3}
+
+
+def test_documents_stay_when_none_has_a_language(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.known_language(spark, docs, folder)
+    assert {r["doc_id"] for r in kept.collect()} == {*range(21), 22}
