@@ -11,7 +11,7 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
@@ -74,6 +74,12 @@ def _content(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass").translate(None, WHITE_SPACE)
 
 
+def text_digest(text: str) -> Column:
+    """``text_sha256`` of a text column, as ``exact_copies`` gives it."""
+    content = F.translate(F.coalesce(F.col(f"`{text}`"), F.lit("")), WHITE_SPACE.decode(), "")
+    return F.sha2(content, 256)
+
+
 def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     part: list[tuple] = []
     for row in rows:

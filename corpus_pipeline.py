@@ -27,27 +27,41 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return told.filter(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
 
 
-def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids, "doc_id", "left_semi").select(docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Add ``_key``, which tells rows apart by id and text, and orders them by id, null last."""
+    return docs.withColumn("_key", F.struct(
+        F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"),
+        exact_copies.text_digest("text").alias("digest")))
+
+
+def _keep(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """One row for each key: of those that repeat it, the one with the longest text."""
+    order = F.struct(F.length("text"), F.xxhash64("text"))
+    rows = (_keyed(docs).groupBy("_key")
+            .agg(F.max_by(F.struct(*[F.col(f"`{c}`") for c in docs.columns]), order).alias("_row")))
+    return rows.join(keys, "_key", "left_semi").select("_row.*")
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each text, white space aside."""
-    copies = exact_copies.exact_copies(docs)
-    return _keep(docs, copies.filter("kept").select("doc_id"))
+    """Keep one document of each text, white space aside, whether or not ids repeat or lack."""
+    copies = exact_copies.exact_copies(docs).filter("kept")
+    return _keep(docs, copies.select(F.struct(
+        F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"),
+        F.col("text_sha256").alias("digest")).alias("_key")))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    groups = simhash.near_copies(docs)
-    return _keep(docs, groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id"))
+    groups = simhash.near_copies(_keyed(docs), "_key")
+    return _keep(docs, groups.filter(F.col("_key") == F.col("component_id")).select("_key"))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     items = spark.read.parquet(f"{data_dir.rstrip('/')}/benchmark.parquet")
-    leaks = decontamination.contained_items(docs, items).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    keyed = _keyed(docs)
+    leaks = decontamination.contained_items(keyed, items, "_key").select("_key").distinct()
+    return keyed.join(leaks, "_key", "left_anti").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -45,3 +45,23 @@ def test_documents_stay_when_none_has_a_language(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("lang", F.lit(None).cast("string"))
     kept = corpus_pipeline.known_language(spark, docs, folder)
     assert {r["doc_id"] for r in kept.collect()} == {*range(21), 22}
+
+
+def test_repeated_rows_and_rows_without_an_id(spark, folder):
+    item = spark.read.parquet(f"{folder}/benchmark.parquet").first()["text"]
+    long = [text(i, 400) for i in range(6)]
+    rows = [(1, long[0]), (1, long[0]), (1, long[0].replace(" ", "  ", 1)), (1, long[1]),
+            (2, long[1]), (None, long[2]), (None, long[2]), (None, long[3]), (3, long[3]),
+            (None, long[4] + " end"), (None, long[4] + " END"), (None, long[5] + " " + item)]
+    docs = spark.createDataFrame([(i, t, "en", "made up", 1) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    kept = []
+    for stage in (corpus_pipeline.without_exact_copies, corpus_pipeline.without_near_copies,
+                  corpus_pipeline.without_benchmark):
+        docs = stage(spark, docs, folder).checkpoint()
+        kept.append(sorted(((r["doc_id"] or 0, r["text"]) for r in docs.collect())))
+    unique = [(1, rows[2][1]), (1, long[1]), (0, long[2]), (3, long[3])]
+    assert kept[0] == sorted(unique + [(0, t) for _, t in rows[9:]])
+    assert len(kept[1]) == len(kept[0]) - 1
+    assert [k for k in kept[2] if not k[1].lower().endswith(" end")] == sorted(unique)
+    assert len(kept[2]) == len(unique) + 1
