@@ -1,9 +1,9 @@
-"""Find licences in texts by the positions of their rarest words.
+"""Find licences in texts by the positions of their words, the rarest first.
 
-Every notice in ``NOTICES`` is indexed by its words that fewest documents hold.
-A text's occurrences of such words are looked up, and each votes for the place
-where the notice would have to begin. Where enough rare words agree on a place,
-the notice's mandatory phrase must stand there word for word.
+Every notice in ``NOTICES`` has a mandatory phrase. Only texts that hold the
+rarest word of some phrase are looked at further: each of their words votes for
+the places where the notices that have it would begin. Where votes agree, the
+notice's mandatory phrase must stand there word for word.
 """
 
 from __future__ import annotations
@@ -46,7 +46,6 @@ NOTICES = [
     ("unlicense", "this is free and unencumbered software released into the public domain",
      "free and unencumbered software"),
 ]
-RARE_WORDS = 4
 AGREEING = 2
 BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -75,18 +74,18 @@ def word_rarity(docs: DataFrame, text: str = "text") -> dict[str, float]:
     return {w: math.log((total + 1) / holders[w]) if w in holders else 0.0 for w in known}
 
 
-def _index(rarity: dict[str, float]) -> tuple[dict[str, list[tuple[int, int]]], list[list[str]]]:
-    """Postings (notice, position) of each notice's rarest words, and those words."""
+def _index(rarity: dict[str, float]) -> tuple[dict[str, list[tuple[int, int]]], list[str]]:
+    """Postings (notice, position) of all words of the notices, and each phrase's rarest word.
+
+    A word without a rarity is in no document, so it counts as the rarest.
+    """
     postings: dict[str, list[tuple[int, int]]] = {}
-    rare = []
     for n, (_, notice, _) in enumerate(NOTICES):
-        words = notice.split()
-        chosen = sorted(set(words), key=lambda w: (-rarity.get(w, 0.0), w))[:RARE_WORDS]
-        rare.append(chosen)
-        for place, word in enumerate(words):
-            if word in chosen:
-                postings.setdefault(word, []).append((n, place))
-    return postings, rare
+        for place, word in enumerate(notice.split()):
+            postings.setdefault(word, []).append((n, place))
+    rarest = {max(phrase.split(), key=lambda w: (rarity.get(w) or math.inf, w))
+              for _, _, phrase in NOTICES}
+    return postings, sorted(rarest)
 
 
 def _spaces(part: Column) -> Column:
@@ -100,13 +99,13 @@ def find_licenses(docs: DataFrame, rarity: dict[str, float], text: str = "text")
     phrases stand in the text, and the word numbers, from 0, where the first
     and last begin (null without any); ``base_labels`` and ``labels``: sorted
     arrays of the phrases' labels alone and with those of notices; ``score``:
-    1 with an exact phrase, otherwise the greatest share of a notice's rare
-    words found in place. Null counts as an empty text. Other columns and
+    1 with an exact phrase, otherwise the greatest share of a notice's words
+    found in place. Null counts as an empty text. Other columns and
     repeated rows stay; existing columns with these names are replaced.
     """
     added = ("n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")
     others = [F.col(f"`{c}`") for c in docs.columns if c not in added]
-    postings, rare = _index(rarity)
+    postings, rarest = _index(rarity)
     pattern = "(?<= )(?:" + "|".join(sorted(PHRASES)) + ")(?= )"
     df = (docs.select(F.struct(*others).alias("_row"), _line(F.col(f"`{text}`")).alias("_line"))
           .withColumn("_words", _words(F.col("_line")))
@@ -125,7 +124,9 @@ def find_licenses(docs: DataFrame, rarity: dict[str, float], text: str = "text")
     votes = F.flatten(F.transform(placed, lambda x: F.transform(
         F.element_at(at, x["word"]), lambda p: F.struct(
             p["notice"].alias("notice"), (x["at"] - p["place"]).alias("begin")))))
-    df = df.withColumn("_votes", F.array_sort(votes))
+    promising = F.arrays_overlap("_words", F.array(*[F.lit(w) for w in rarest]))
+    df = df.withColumn("_votes", F.when(promising, F.array_sort(votes)).otherwise(
+        F.array().cast("array<struct<notice:int,begin:int>>")))
     agreed = F.filter(F.zip_with("_votes", F.expr(f"slice(_votes, {AGREEING}, size(_votes))"),
                                  lambda a, b: F.when(a == b, a)), lambda x: x.isNotNull())
     df = df.withColumn("_agreed", F.array_distinct(agreed))
@@ -134,7 +135,7 @@ def find_licenses(docs: DataFrame, rarity: dict[str, float], text: str = "text")
     starts = F.array(*[F.lit(f" {notice} ".split(f" {phrase} ")[0].count(" "))
                        for _, notice, phrase in NOTICES])
     names = F.array(*[F.lit(label) for label, _, _ in NOTICES])
-    sizes = F.array(*[F.lit(len(words)) for words in rare])
+    sizes = F.array(*[F.lit(len(notice.split())) for _, notice, _ in NOTICES])
 
     def confirmed(x: Column) -> Column:
         phrase, begin = F.get(phrases, x["notice"]), x["begin"] + F.get(starts, x["notice"])
@@ -142,8 +143,8 @@ def find_licenses(docs: DataFrame, rarity: dict[str, float], text: str = "text")
         return (begin >= 0) & (F.array_join(there, " ") == phrase)
 
     df = df.withColumn("_notices", F.filter("_agreed", confirmed))
-    share = F.transform("_notices", lambda x: F.least(F.lit(1.0), F.size(
-        F.filter("_votes", lambda v: v == x)) / F.get(sizes, x["notice"])))
+    share = F.transform("_notices", lambda x: F.size(
+        F.filter("_votes", lambda v: v == x)) / F.get(sizes, x["notice"]))
     last = F.try_element_at("_gaps", F.lit(-1))
     return df.select(
         *[F.col(f"_row.`{c}`") for c in docs.columns if c not in added],

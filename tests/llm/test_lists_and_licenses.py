@@ -70,3 +70,12 @@ def test_licenses_keep_rows_and_replace_clashing_columns(spark):
     rows = licenses.find_licenses(df, licenses.word_rarity(df)).collect()
     assert [r["labels"] for r in rows] == [["cc-by"]] * 2
     assert licenses.find_licenses(df.limit(0), {}).count() == 0
+
+
+def test_a_short_notice_is_found_whatever_the_other_documents_hold(spark):
+    common = "this universal public domain dedication is released under version 1 0 and 2 0"
+    rare = ["dedication universal domain"]
+    for others in ([], [common] * 40, rare + ["license 1 0 2 under released public"] * 40):
+        got = found(spark, ["License: CC0 1.0", "The MIT License"] + others)
+        assert got[0]["labels"] == ["cc0"] and got[1]["labels"] == ["mit"]
+        assert 0 < got[0]["score"] < 1 and all(not got[i]["labels"] for i in got if i > 1)
