@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basket_engine.llm import (decontamination, exact_copies, language, licenses, packing,
-                               repeated_passages, secrets, shards, simhash)
+from basket_engine.llm import (balanced_packing, decontamination, exact_copies, language, licenses,
+                               packing, periodic_runs, repeated_passages, secrets, shards, simhash,
+                               token_alignment)
+from basket_engine.session import work_dir
 
 SHARDS = 24
 
@@ -100,3 +104,43 @@ def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document after the passages of 50 words that an earlier one has are cut out."""
     cut = repeated_passages.drop_repeated_passages(_documents(spark, data_dir))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def text_runs(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of every text, the longest one, and checksums of all runs and of
+    the text without repeats."""
+    found = periodic_runs.cut_repeats(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(
+        F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return (found.withColumn("_run", longest)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"),
+                    (-F.col("_run.start")).alias("start"), F.col("_run.length").alias("length"),
+                    (-F.col("_run.period")).alias("period"),
+                    F.expr("1000 * _run.length div -_run.period").alias("exponent_milli"),
+                    F.sha2(listed, 256).alias("runs_sha256"),
+                    F.sha2("text", 256).alias("collapsed_sha256")))
+
+
+def packed_by_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every document's tokens in full sequences of 4,096 that cost about the same."""
+    tokens = balanced_packing.store_tokens(_documents(spark, data_dir),
+                                           work_dir(spark, f"tokens-{uuid.uuid4().hex[:12]}"))
+    placed = balanced_packing.place_by_cost(tokens.drop("ids")).checkpoint()
+    whole = placed.filter("part = length").withColumn("ids_crc32", F.col("checksum"))
+    part = F.substring("ids", (4 * F.col("at") + 1).cast("int"), (4 * F.col("part")).cast("int"))
+    cut = (placed.filter("part < length").join(tokens.select("piece", "ids"), "piece")
+           .withColumn("ids_crc32", F.crc32(part)).drop("ids"))
+    return whole.unionByName(cut).select(
+        "doc_id", (F.col("start") + F.col("at")).alias("start"), F.col("part").alias("length"),
+        "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    rows = token_alignment.align_tokens(_documents(spark, data_dir))
+    return rows.select("doc_id", F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"),
+                       "n_groups", "n_links", "n_best", "count_sum",
+                       F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+                       .alias("groups_sha256"))
