@@ -17,6 +17,7 @@ import logging
 import uuid
 
 from basket_engine.operators import runs as rn
+from basket_engine.operators.preprocess import FILL_STRATEGIES
 from basket_engine.plans import build_jobs, checks, training
 from basket_engine.session import build_session
 from basket_engine.sources.metrics_files import scan_runs
@@ -40,6 +41,7 @@ def main(argv=None) -> int:
     t.add_argument("--seed", type=int, default=training.SEED)
     t.add_argument("--test-size", type=float, default=training.TEST_SIZE)
     t.add_argument("--topk", type=int, default=training.TOP_K)
+    t.add_argument("--fill", default="median", choices=FILL_STRATEGIES)
     r = sub.add_parser("report")
     r.add_argument("metrics_glob")
     r.add_argument("out_csv")
@@ -56,7 +58,7 @@ def main(argv=None) -> int:
                            record_dir=args.runs_dir,
                            model_dir=f"{args.runs_dir.rstrip('/')}/model_{args.model}_{run_id}",
                            features=read_features(spark, args.features) if args.features else None,
-                           seed=args.seed, test_size=args.test_size, k=args.topk)
+                           seed=args.seed, test_size=args.test_size, k=args.topk, fill=args.fill)
     elif args.command == "report":
         runs, rejected = scan_runs(spark, args.metrics_glob)
         for row in rejected.toLocalIterator():  # one partition at a time

@@ -402,6 +402,27 @@ def contract_report(df: DataFrame, contract: TableContract) -> DataFrame:
                  F.col(f"{c.name}__f").alias("n_failing")) for c in present])))
 
 
+def mark_failures(df: DataFrame, contract: TableContract) -> DataFrame:
+    """Every row with ``failed_checks``: the value checks it fails, as
+    ``column.check``, empty for a good row.
+
+    Every row of a repeated key fails ``unique``. Only keys that repeat are
+    joined back; the order of rows is not kept.
+    """
+    marked, failures = df, []
+    for i, c in enumerate(c for c in contract.columns if c.name in df.columns):
+        failures += [(f"{c.name}.{check}", failed) for check, failed in row_failures(df, c).items()
+                     if check != "type"]
+        if c.unique:
+            repeated = (df.filter(F.col(c.name).isNotNull()).groupBy(c.name)
+                        .agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
+                        .select(c.name, F.lit(True).alias(f"_repeated_{i}")))
+            marked = marked.join(repeated, c.name, "left")
+            failures.append((f"{c.name}.unique", F.col(f"_repeated_{i}")))
+    return marked.select(*df.columns, F.array_compact(F.array(
+        *[F.when(failed, F.lit(name)) for name, failed in failures])).alias("failed_checks"))
+
+
 class ContractViolation(RuntimeError):
     """Raised by a gate when any contract check fails."""
 

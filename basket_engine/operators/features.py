@@ -247,10 +247,9 @@ def product_side(popularity: DataFrame, products: DataFrame,
     return popularity.join(catalogue, "product_id", "left")
 
 
-def assemble_features(pairs: DataFrame, popularity: DataFrame, products: DataFrame,
+def with_product_side(pairs: DataFrame, popularity: DataFrame, products: DataFrame,
                       max_broadcast_rows: int = 1_000_000, materialize: bool = False) -> DataFrame:
-    """Feature rows of labelled shoppers from pair statistics (with the
-    shopper facts) and product popularity, plus catalogue ids.
+    """Pair statistics of all shoppers with product popularity and catalogue ids.
 
     With ``materialize`` the product side (one row per product) is
     checkpointed and, when its row count is within the bound, broadcast, so
@@ -260,10 +259,23 @@ def assemble_features(pairs: DataFrame, popularity: DataFrame, products: DataFra
     if materialize:
         ensure_checkpoint_dir(side.sparkSession)
         side = bounded_broadcast(side.checkpoint(eager=True), max_broadcast_rows)
-    return (pairs.filter(F.col("has_target") == 1)
-            .join(side, "product_id", "left")
-            .select(F.col("user_id"), F.col("product_id"), F.col("y").cast("int").alias("y"),
-                    *[F.col(c) for c in FEATURE_COLUMNS[3:]]))
+    return pairs.join(side, "product_id", "left")
+
+
+def feature_rows(rows: DataFrame, has_target: bool = True) -> DataFrame:
+    """The feature columns of shoppers with a target order, or of those without
+    one, whose ``y`` is 0 throughout because nobody knows it yet."""
+    return (rows.filter(F.col("has_target") == int(has_target))
+            .select("user_id", "product_id", F.col("y").cast("int").alias("y"),
+                    *FEATURE_COLUMNS[3:]))
+
+
+def assemble_features(pairs: DataFrame, popularity: DataFrame, products: DataFrame,
+                      max_broadcast_rows: int = 1_000_000, materialize: bool = False) -> DataFrame:
+    """Feature rows of labelled shoppers from pair statistics (with the
+    shopper facts) and product popularity, plus catalogue ids."""
+    return feature_rows(with_product_side(pairs, popularity, products, max_broadcast_rows,
+                                          materialize))
 
 
 def feature_table(orders: DataFrame, prior_lines: DataFrame, train_lines: DataFrame,
@@ -281,9 +293,18 @@ def feature_table(orders: DataFrame, prior_lines: DataFrame, train_lines: DataFr
     the session's shared checkpoint folder) and read by both, and the small
     product side is broadcast after its size is known.
     """
+    return feature_rows(all_pairs(orders, prior_lines, train_lines, products, max_broadcast_rows,
+                                  materialize))
+
+
+def all_pairs(orders: DataFrame, prior_lines: DataFrame, train_lines: DataFrame,
+              products: DataFrame, max_broadcast_rows: int = 1_000_000,
+              materialize: bool = True) -> DataFrame:
+    """What :func:`feature_rows` takes, for all shoppers of the history; see
+    :func:`feature_table` for ``materialize``."""
     pairs = pair_history(orders, prior_lines, train_lines)
     if materialize:
         ensure_checkpoint_dir(pairs.sparkSession)
         pairs = pairs.checkpoint(eager=True)
-    return assemble_features(pairs, popularity_from_pairs(pairs), products, max_broadcast_rows,
+    return with_product_side(pairs, popularity_from_pairs(pairs), products, max_broadcast_rows,
                              materialize)

@@ -95,6 +95,19 @@ def ranking_metrics(scored: DataFrame, n_buckets: int | None = None) -> DataFram
         F.when(F.col("n_pos") > 0, F.col("ap")).alias("pr_auc"), "n_pos", "n_neg")
 
 
+def roc_auc_by(scored: DataFrame, groups: list[str]) -> DataFrame:
+    """Exact ROC-AUC of each of a few groups of scores (NULL with one class only)."""
+    hist = scored.groupBy(*groups, "score").agg(
+        F.sum(F.col("y").cast("bigint")).alias("pos"),
+        F.sum((1 - F.col("y")).cast("bigint")).alias("neg"))
+    cum = ordered_prefix_sums(hist, "score", ["neg"], group_cols=groups)
+    below = (F.col("cum_neg") - F.col("neg")).cast("double")
+    return (cum.groupBy(*groups)
+            .agg(F.sum(F.col("pos") * (below + F.col("neg") / 2.0)).alias("_w"),
+                 F.sum("pos").cast("double").alias("_p"), F.sum("neg").cast("double").alias("_n"))
+            .select(*groups, F.try_divide("_w", F.col("_p") * F.col("_n")).alias("roc_auc")))
+
+
 def roc_auc(scored: DataFrame, n_buckets: int | None = None) -> DataFrame:
     """Exact ROC-AUC with its class counts."""
     return ranking_metrics(scored, n_buckets).select("roc_auc", "n_pos", "n_neg")
@@ -180,6 +193,35 @@ def order_f1_at_k(scored: DataFrame, k: int = 10) -> DataFrame:
             .agg(F.avg("f1").alias("order_f1_topk"), F.count(F.lit(1)).alias("n_users")))
 
 
+def baseline_order_f1(features: DataFrame, k: int = 10) -> DataFrame:
+    """(baseline, order_f1, mean_predicted, n_users) of three guesses that need
+    no model: the shopper's last basket again, the ``k`` products they bought
+    most often, and the ``k`` most popular of those they bought before.
+
+    A shopper's F1 is 1 when nothing was predicted and nothing bought. All three
+    come out of one shuffle by shopper.
+    """
+    def among_highest(column: str) -> F.Column:
+        w = Window.partitionBy("user_id").orderBy(F.col(column).desc(), "product_id")
+        return F.row_number().over(w) <= k
+
+    guesses = {"last_basket": F.col("orders_since_last") == 0,
+               "most_bought": among_highest("times_bought"), "most_popular": among_highest("prod_cnt")}
+    rows = features.select("user_id", F.col("y").cast("bigint").alias("y"),
+                           *[g.cast("bigint").alias(name) for name, g in guesses.items()])
+    users = rows.groupBy("user_id").agg(F.sum("y").alias("positives"), *[
+        F.struct(F.sum(name).alias("predicted"), F.sum(F.col(name) * F.col("y")).alias("hits"))
+        .alias(name) for name in guesses])
+    long = users.select("positives", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("baseline"), f"{name}.predicted", f"{name}.hits")
+        for name in guesses])))
+    size = F.col("predicted") + F.col("positives")
+    f1 = F.when(size > 0, 2.0 * F.col("hits") / size).otherwise(1.0)
+    return long.groupBy("baseline").agg(F.avg(f1).alias("order_f1"),
+                                        F.avg("predicted").alias("mean_predicted"),
+                                        F.count(F.lit(1)).alias("n_users"))
+
+
 def order_f1_k_sweep(scored: DataFrame, max_k: int = 20) -> DataFrame:
     """Order-F1 and mean hits for k = 1..max_k from one top-max_k ranking."""
     top = top_k_per_user(scored, max_k)

@@ -19,9 +19,10 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basket_engine.functions.ordering import ordered_prefix_sums
 from basket_engine.operators import metrics as m
 from basket_engine.operators import preprocess as pp
 from basket_engine.operators.profile import training_set_check
@@ -132,17 +133,24 @@ class RunResult:
     model: object
     scored: DataFrame
     fitted: pp.FittedPreprocessing
+    valid: DataFrame          # the feature rows behind ``scored``
 
 
 def train_evaluate(features: DataFrame, model: str = "logreg", preset: str = "full",
                    seed: int = 42, test_size: float = 0.2, k: int = 10,
                    overrides: dict | None = None, split: DataFrame | None = None,
-                   n_partitions: int | None = None) -> RunResult:
+                   n_partitions: int | None = None, fill: str = "median") -> RunResult:
     """Split, fit, score and evaluate one classifier.
 
     ``split`` (user_id, side) may be passed to share one holdout between
-    models; otherwise it is drawn with ``seed``.
+    models; otherwise it is drawn with ``seed``. ``fill`` says what replaces
+    missing numbers: the training side's ``median``, ``mean`` or
+    ``most_frequent`` value. Impossible settings are refused before any work.
     """
+    if k < 1 or seed < 0 or not 0 < test_size < 1 or fill not in pp.FILL_STRATEGIES:
+        raise UnsupportedParameterError(
+            f"need k of 1 or more, a seed of 0 or more, a test size between 0 and 1 and a fill of "
+            f"{', '.join(pp.FILL_STRATEGIES)}; got {k}, {seed}, {test_size} and {fill}")
     spark = features.sparkSession
     params = resolve_params(model, preset, overrides)
     ensure_checkpoint_dir(spark)
@@ -164,7 +172,7 @@ def train_evaluate(features: DataFrame, model: str = "logreg", preset: str = "fu
         raise TrainingSetError(f"training side has {check['n_rows']} rows and "
                                f"{check['n_classes']} classes; need 100 rows and 2 classes")
     started = time.perf_counter()
-    fitted = pp.fit_preprocessing(train, numeric, categorical)
+    fitted = pp.fit_preprocessing(train, numeric, categorical, fill)
     n_train = check["n_rows"]
     clf = build_classifier(model, params, n_weight=n_train, seed=seed)
     pipeline_model = pp.preprocessing_pipeline(fitted, clf).fit(train)
@@ -177,10 +185,50 @@ def train_evaluate(features: DataFrame, model: str = "logreg", preset: str = "fu
         "f1_at_threshold": metrics["f1_at_threshold"],
         "order_f1_topk": metrics["order_f1_topk"],
         "num_features": int(fitted.width), "cat_features": int(len(categorical)),
-        "train_secs": float(train_secs), "seed": int(seed), "preset": preset,
+        "train_secs": float(train_secs), "seed": int(seed), "preset": preset, "fill": fill,
+        "n_train_users": train.select("user_id").distinct().count(),
+        "n_valid_users": scored.select("user_id").distinct().count(),
     }
     log.info("trained %s (preset %s): %s", model, preset, record)
-    return RunResult(record, pipeline_model, scored, fitted)
+    return RunResult(record, pipeline_model, scored, fitted, valid)
+
+
+def shuffled_column_importance(model, rows: DataFrame, columns: list[str], seed: int = 42,
+                               keys=("user_id", "product_id")) -> DataFrame:
+    """(column_name, roc_auc, roc_auc_shuffled, importance, rank): how far a
+    fitted model's ROC-AUC falls when one column's values change places.
+
+    All rows are put in a random order that follows from ``seed`` and the keys,
+    and each takes the column's value from the row before it, the first from the
+    last: a random rearrangement of all values, missing ones included, found
+    with one join and no single-task step. The model scores every row once as it
+    is and once for each column.
+    """
+    others = [c for c in rows.columns if c not in (*keys, *columns)]
+    order = rows.select(*keys, *others, *columns, F.lit(1).alias("_one"),
+                        F.xxhash64(F.lit(int(seed)), *keys).alias("_h"))
+    ranked = ordered_prefix_sums(order, "_h", ["_one"], tie_break=keys).checkpoint()
+    n_rows = ranked.count()
+    donors = ranked.select((F.col("cum__one") % n_rows + 1).alias("cum__one"),
+                           F.struct(*columns).alias("_donor"))
+    variants = F.array(*[F.struct(F.lit(changed).alias("column_name"), *[
+        (F.col(f"_donor.{c}") if c == changed else F.col(c)).alias(c) for c in columns])
+        for changed in ("", *columns)])
+    changed = ranked.join(donors, "cum__one").select(*others, F.inline(variants))
+    areas = m.roc_auc_by(score(model, changed, ("column_name", "y")), ["column_name"]).checkpoint()
+    whole = areas.filter("column_name = ''").select("roc_auc").scalar()
+    falls = (areas.filter("column_name != ''")
+             .select("column_name", whole.alias("roc_auc"), F.col("roc_auc").alias("roc_auc_shuffled"),
+                     (whole - F.col("roc_auc")).alias("importance")))
+    # One row per column: a single ordered window is bounded.
+    by_fall = Window.orderBy(F.col("importance").desc_nulls_last(), "column_name")
+    return falls.withColumn("rank", F.row_number().over(by_fall).cast("int"))
+
+
+def expected_buyers(scored: DataFrame) -> DataFrame:
+    """Per product: shoppers who may buy it again, and the sum of their probabilities."""
+    return scored.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_candidates"),
+                                            F.sum("score").alias("expected_buyers"))
 
 
 RECORD_SCHEMA = ("model string, topk bigint, n_train bigint, n_valid bigint, roc_auc double, "
@@ -188,9 +236,14 @@ RECORD_SCHEMA = ("model string, topk bigint, n_train bigint, n_valid bigint, roc
                  "num_features bigint, cat_features bigint, train_secs double")
 
 
-def record_frame(spark, records: list[dict]) -> DataFrame:
-    cols = [c.split()[0] for c in RECORD_SCHEMA.split(", ")]
-    return spark.createDataFrame([tuple(r[c] for c in cols) for r in records], RECORD_SCHEMA)
+STORED_RECORD_SCHEMA = ("model string, seed bigint, topk bigint, n_train_users bigint, "
+                        "n_valid_users bigint, n_train bigint, n_valid bigint, roc_auc double, "
+                        "pr_auc double, f1_at_threshold double, order_f1_topk double")
+
+
+def record_frame(spark, records: list[dict], schema: str = RECORD_SCHEMA) -> DataFrame:
+    cols = [c.split()[0] for c in schema.split(", ")]
+    return spark.createDataFrame([tuple(r[c] for c in cols) for r in records], schema)
 
 
 def metrics_file_record(record: dict) -> dict:

@@ -6,8 +6,8 @@ written into one ``SQLTransformer`` statement, followed by a
 ``OneHotEncoder`` and a ``VectorAssembler``. A saved ``PipelineModel``
 therefore loads anywhere without this package.
 
-Numeric block: missing (NULL or NaN) filled with the exact median, then
-centred and divided by the population standard deviation (1 for a constant
+Numeric block: missing (NULL or NaN) filled with the exact median (or the mean
+or the most frequent value), then centred and divided by the population standard deviation (1 for a constant
 column). Categorical block: NULL filled with -1, categories sorted by value,
 the smallest dropped, unseen values encoded as all zeros.
 """
@@ -31,6 +31,7 @@ LABEL = "y"
 # Columns treated as categorical by name, whatever their cardinality.
 NAMED_CATEGORICAL = ("aisle_id", "department_id", "user_prod_reorder_rate")
 CATEGORICAL_LIMIT = 50
+FILL_STRATEGIES = ("median", "mean", "most_frequent")
 
 
 def feature_columns(df: DataFrame, label: str = LABEL, ids=ID_COLUMNS) -> list[str]:
@@ -105,6 +106,40 @@ def numeric_medians(df: DataFrame, numeric: list[str]) -> DataFrame:
                     .otherwise(F.col("n_filled")).alias("n_filled")))
 
 
+def numeric_means_and_modes(df: DataFrame, numeric: list[str]) -> DataFrame:
+    """(column_name, strategy, fill_value, n_filled) for the strategies ``mean``
+    and ``most_frequent`` (of equally frequent values the smallest).
+
+    One pass collapses all columns to their distinct values; both fills come
+    out of those counts.
+    """
+    names = df.sparkSession.createDataFrame([(c,) for c in numeric], "column_name string")
+    counts = (_numeric_long(df, numeric).groupBy("column_name", "value")
+              .agg(F.count(F.lit(1)).alias("n")))
+    fills = counts.groupBy("column_name").agg(
+        (F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("mean"),
+        (-F.max(F.struct("n", (-F.col("value")).alias("value")))["value"]).alias("most_frequent"),
+        F.sum("n").alias("present"))
+    strategies = F.array(*[F.struct(F.lit(s).alias("strategy"), F.col(s).alias("fill_value"))
+                           for s in ("mean", "most_frequent")])
+    n_rows = df.select(F.count(F.lit(1))).scalar()
+    # Without a fill (column entirely missing) nothing is replaced.
+    return (names.join(fills, "column_name", "left")
+            .select("column_name", F.inline(strategies),
+                    F.coalesce(n_rows - F.col("present"), F.lit(0)).cast("bigint").alias("n_filled")))
+
+
+def numeric_fills(df: DataFrame, numeric: list[str], strategy: str = "median") -> dict[str, float]:
+    """The value that fills the gaps of each numeric column; None where all is missing."""
+    if strategy not in FILL_STRATEGIES:
+        raise ValueError(f"unknown fill strategy {strategy!r}, not one of {', '.join(FILL_STRATEGIES)}")
+    if strategy == "median":
+        rows = numeric_medians(df, numeric).withColumnRenamed("median", "fill_value")
+    else:
+        rows = numeric_means_and_modes(df, numeric).filter(F.col("strategy") == strategy)
+    return {r.column_name: _finite(r.fill_value) for r in rows.collect()}
+
+
 def approx_numeric_medians(df: DataFrame, numeric: list[str],
                            accuracy: int = 10_000) -> DataFrame:
     """Approximate medians (rank error at most n / accuracy), exact fill counts."""
@@ -121,17 +156,17 @@ def approx_numeric_medians(df: DataFrame, numeric: list[str],
         for c in numeric])))
 
 
-def _filled(c: str, median: float) -> F.Column:
+def _filled(c: str, fill: float) -> F.Column:
     v = F.col(c).cast("double")
-    return F.coalesce(F.nanvl(v, F.lit(None).cast("double")), F.lit(float(median)))
+    return F.coalesce(F.nanvl(v, F.lit(None).cast("double")), F.lit(float(fill)))
 
 
-def scaling(df: DataFrame, medians: dict[str, float]) -> DataFrame:
-    """(column_name, mean, scale) of median-filled columns; scale is the
+def scaling(df: DataFrame, fills: dict[str, float]) -> DataFrame:
+    """(column_name, mean, scale) of filled columns; scale is the
     population standard deviation, or 1 when it is 0."""
-    cols = [c for c, m in medians.items() if m is not None]
-    agg = df.agg(*[F.avg(_filled(c, medians[c])).alias(f"{c}__mean") for c in cols],
-                 *[F.stddev_pop(_filled(c, medians[c])).alias(f"{c}__sd") for c in cols])
+    cols = [c for c, m in fills.items() if m is not None]
+    agg = df.agg(*[F.avg(_filled(c, fills[c])).alias(f"{c}__mean") for c in cols],
+                 *[F.stddev_pop(_filled(c, fills[c])).alias(f"{c}__sd") for c in cols])
     out = agg.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__mean").alias("mean"),
                  F.col(f"{c}__sd").alias("sd")) for c in cols])))
@@ -163,7 +198,7 @@ def category_counts(df: DataFrame, categorical: list[str]) -> DataFrame:
 class FittedPreprocessing:
     """Fitted constants of the numeric and categorical blocks."""
 
-    medians: dict[str, float]
+    fills: dict[str, float]
     means: dict[str, float]
     scales: dict[str, float]
     vocab: dict[str, list[float]]
@@ -181,7 +216,7 @@ class FittedPreprocessing:
 
     @property
     def scaled(self) -> list[str]:
-        return [c for c in self.numeric if self.medians.get(c) is not None]
+        return [c for c in self.numeric if self.fills.get(c) is not None]
 
     def statement(self) -> str:
         """The SQL of the fitted transform, constants inlined."""
@@ -189,7 +224,7 @@ class FittedPreprocessing:
         for c in self.scaled:
             parts.append(
                 f"(coalesce(nanvl(CAST(`{c}` AS DOUBLE), CAST(NULL AS DOUBLE)), "
-                f"{self.medians[c]!r}) - {self.means[c]!r}) / {self.scales[c]!r} AS `{c}__num`")
+                f"{self.fills[c]!r}) - {self.means[c]!r}) / {self.scales[c]!r} AS `{c}__num`")
         for c in self.encoded:
             cats = self.vocab[c]
             m = len(cats)
@@ -214,27 +249,26 @@ def _finite(v):
     return None if v is None or (isinstance(v, float) and math.isnan(v)) else float(v)
 
 
-def fit_preprocessing(train: DataFrame, numeric: list[str],
-                      categorical: list[str]) -> FittedPreprocessing:
-    """Fit medians, scaling and vocabularies on training rows.
+def fit_preprocessing(train: DataFrame, numeric: list[str], categorical: list[str],
+                      fill: str = "median") -> FittedPreprocessing:
+    """Fit numeric fills, scaling and vocabularies on training rows.
 
     Only per-column constants reach the driver: one number per numeric
     column and the (small) sorted category list of each categorical column.
     """
-    medians: dict[str, float] = {}
+    fills: dict[str, float] = {}
     means: dict[str, float] = {}
     scales: dict[str, float] = {}
     if numeric:
-        medians = {r.column_name: _finite(r.median)
-                   for r in numeric_medians(train, numeric).collect()}
-        for r in scaling(train, medians).collect():
+        fills = numeric_fills(train, numeric, fill)
+        for r in scaling(train, fills).collect():
             means[r.column_name] = float(r.mean)
             scales[r.column_name] = float(r.scale)
     vocab: dict[str, list[float]] = {c: [] for c in categorical}
     if categorical:
         for r in category_counts(train, categorical).orderBy("column_name", "category").collect():
             vocab[r.column_name].append(float(r.category))
-    return FittedPreprocessing(medians, means, scales, vocab, list(numeric), list(categorical))
+    return FittedPreprocessing(fills, means, scales, vocab, list(numeric), list(categorical))
 
 
 def preprocessing_pipeline(fitted: FittedPreprocessing, classifier=None) -> Pipeline:

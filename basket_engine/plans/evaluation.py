@@ -65,6 +65,11 @@ def order_f1_k_sweep(spark, data_dir):
     return m.order_f1_k_sweep(formula_scored(spark, data_dir, stored=True), 20)
 
 
+def baseline_comparison(spark, data_dir):
+    """Order-F1 of three guesses without a model, which a trained one has to beat."""
+    return m.baseline_order_f1(feature_table_build(spark, data_dir))
+
+
 def f1_threshold_sweep(spark, data_dir):
     """Precision, recall and F1 at thresholds 0.05, 0.10, ..., 0.95."""
     return m.f1_threshold_sweep(formula_scored(spark, data_dir))

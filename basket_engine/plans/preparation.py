@@ -75,6 +75,12 @@ def impute_numeric_median(spark: SparkSession, data_dir: str) -> DataFrame:
     return pp.numeric_medians(f, _numeric(f))
 
 
+def impute_numeric_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and most frequent value of every numeric feature column, the other fills for its gaps."""
+    f = _features(spark, data_dir)
+    return pp.numeric_means_and_modes(f, _numeric(f))
+
+
 def approx_median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median of every numeric feature column (rank error at most 1/10,000)."""
     f = _features(spark, data_dir)

@@ -28,15 +28,17 @@ BOOSTED_PRESET = "full"
 
 
 def run_model(spark, data_dir, model, preset="full", record_dir=None, model_dir=None, split=None,
-              save=True, features=None, seed=SEED, test_size=TEST_SIZE, k=TOP_K, overrides=None):
+              save=True, features=None, seed=SEED, test_size=TEST_SIZE, k=TOP_K, overrides=None,
+              fill="median"):
     """Train and evaluate one model on ``features``, or on those built from
     ``data_dir``. With ``save`` the fitted pipeline and the run record (JSON)
     are stored, by default under the session's work folder. ``overrides``
-    replaces single settings of the preset."""
+    replaces single settings of the preset; ``fill`` says what replaces missing
+    numbers."""
     if features is None:
         features = feature_table_build(spark, data_dir)
     result = md.train_evaluate(features, model, preset=preset, seed=seed, test_size=test_size,
-                               k=k, split=split, overrides=overrides)
+                               k=k, split=split, overrides=overrides, fill=fill)
     if save:
         run_id = uuid.uuid4().hex[:12]
         model_dir = model_dir or work_dir(spark, f"models/{model}-{run_id}")
@@ -73,10 +75,10 @@ def train_stored_features(spark: SparkSession, features_path: str, model: str =
                           **settings) -> DataFrame:
     """Train on a feature table written earlier: one validation run record.
 
-    ``settings`` are those of :func:`run_model`: seed, test_size, k, preset,
-    overrides and where to store the results."""
+    ``settings`` are those of :func:`run_model`: seed, test_size, k, fill,
+    preset, overrides and where to store the results."""
     r = run_model(spark, None, model, features=read_features(spark, features_path), **settings)
-    return md.record_frame(spark, [r.record])
+    return md.record_frame(spark, [r.record], md.STORED_RECORD_SCHEMA)
 
 
 def model_comparison(spark: SparkSession, data_dir: str, record_dir: str | None = None,

@@ -5,16 +5,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from basket_engine.operators import features as fe
-from basket_engine.operators.contracts import ContractViolation
+from basket_engine.operators.contracts import ContractViolation, get_contract, mark_failures
 from basket_engine.plans import build_jobs
+from basket_engine.plans.checks import input_validation
 from basket_engine.plans.features import feature_table_build
+from basket_engine.plans.sql_statements import sql_statement
 from basket_engine.sources import sinks
-from basket_engine.sources.csv_files import LATIN1, UTF8, detect_encodings, read_csv
+from basket_engine.sources.csv_files import (LATIN1, UTF8, detect_encodings, read_csv,
+                                             read_csv_tables)
 from basket_engine.sources.tables import (BUILD_TABLES, INPUT_TABLES, SCHEMAS, MissingInputError,
                                           read_table, read_tables)
 from basket_engine.streaming import jobs
 from basket_engine.streaming.feature_store import FeatureStore
 
+from sql_comparison import assert_same_rows
+
 
 def _rows(df):
     return sorted(tuple(r) for r in df.select(*fe.FEATURE_COLUMNS).collect())
@@ -252,3 +257,46 @@ def test_build_from_csv_equals_build_from_parquet(spark, sf0001, tmp_path):
     (folder / "aisles.csv").rename(folder / "other.csv")
     with pytest.raises(MissingInputError):
         build_jobs.csv_feature_build(spark, str(folder))
+
+
+def test_clean_build_sets_bad_rows_aside(spark, odd, tmp_path):
+    folder = str(tmp_path / "quarantine")
+    got = build_jobs.clean_feature_build(spark, odd, str(tmp_path / "features"), folder)
+    assert_same_rows(got, odd, sql_statement("clean_features"))
+    kept_aside = spark.read.parquet(folder)
+    failed = {tuple(r)[:2]: r["count"] for r in kept_aside.select(
+        "table_name", F.explode("failed_checks").alias("failed")).groupBy("table_name", "failed").count()
+        .collect()}
+    expected = {(r["table_name"], f"{r['column_name']}.{r['check_name']}"): r["n_failed"]
+                for r in input_validation(spark, odd).collect()}
+    assert failed == expected
+    row = json.loads(kept_aside.filter("table_name = 'shop_orders'").first()["row"])
+    assert set(row) == set(SCHEMAS["shop_orders"].names)
+
+
+def test_clean_build_of_clean_rows_is_the_usual_build(spark, sf0001, tmp_path):
+    """Rows that break a contract are removed first; every row of a repeated key is bad."""
+    folder = str(tmp_path)
+    for name, table in read_tables(spark, sf0001, INPUT_TABLES).items():
+        good = mark_failures(table, get_contract(name)).filter(F.size("failed_checks") == 0)
+        good.drop("failed_checks").write.parquet(f"{folder}/{name}.parquet")
+    assert _rows(build_jobs.clean_feature_build(spark, folder)) == _rows(feature_table_build(spark, folder))
+    aisles = spark.createDataFrame([(1, "dairy"), (1, "bread"), (2, "")], SCHEMAS["aisles"])
+    marked = mark_failures(aisles, get_contract("aisles")).collect()
+    assert {r["aisle"]: r["failed_checks"] for r in marked} == {
+        "dairy": ["aisle_id.unique"], "bread": ["aisle_id.unique"], "": ["aisle.length"]}
+
+
+def test_large_line_files_are_read_by_many_tasks(spark, tmp_path):
+    # Made-up lines in a single file of about 1 MB; tasks are set to read 128 KB each.
+    rows = spark.range(60_000).selectExpr("id + 1 AS order_id", "id % 9 + 1 AS product_id",
+                                          "1L AS add_to_cart_order", "0L AS reordered")
+    rows.coalesce(1).write.option("header", True).csv(str(tmp_path / "order_products__prior.csv"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "128k")
+    try:
+        read = read_csv_tables(spark, str(tmp_path), ["order_products__prior"])["order_products__prior"]
+        assert read.rdd.getNumPartitions() > 4
+        assert read.exceptAll(rows).isEmpty() and read.count() == 60_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

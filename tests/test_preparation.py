@@ -199,3 +199,20 @@ def test_drift_compares_the_sides_of_the_holdout(spark, sf0001):
             assert mean == pytest.approx(statistics.fmean(
                 x[r.column_name] for x in rows
                 if sides[x.user_id] == side and _present(x[r.column_name])))
+
+
+def test_other_fills_match_sql_statement(spark, odd):
+    assert_same_rows(q.impute_numeric_strategies(spark, odd), odd, sql_statement("numeric_fills"))
+
+
+def test_most_frequent_value_takes_the_smallest_of_ties(spark):
+    nan = float("nan")
+    df = spark.createDataFrame([(2.0, None), (2.0, nan), (-1.0, None), (-1.0, nan), (nan, None), (7.0, None)],
+                               "a double, b double")
+    got = {(r["column_name"], r["strategy"]): (r["fill_value"], r["n_filled"])
+           for r in pp.numeric_means_and_modes(df, ["a", "b"]).collect()}
+    assert got == {("a", "mean"): (1.8, 1), ("a", "most_frequent"): (-1.0, 1),
+                   ("b", "mean"): (None, 0), ("b", "most_frequent"): (None, 0)}
+    assert pp.numeric_fills(df, ["a", "b"], "most_frequent") == {"a": -1.0, "b": None}
+    with pytest.raises(ValueError):
+        pp.numeric_fills(df, ["a"], "nearest")

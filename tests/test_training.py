@@ -67,3 +67,19 @@ def test_stored_features_train_like_built_ones(spark, sf0001, tmp_path):
     assert stored.topk == 5 and stored.roc_auc >= 0.7
     share = stored.n_valid / (stored.n_valid + stored.n_train)
     assert 0.2 < share < 0.4
+
+
+def test_stored_run_reports_its_shoppers_and_settings(spark, sf0001, tmp_path):
+    path = str(tmp_path / "features")
+    feature_table_build(spark, sf0001).write.parquet(path)
+    run = q.train_stored_features(spark, path, seed=7, test_size=0.25, k=5, fill="mean").first()
+    users = spark.read.parquet(path).select("user_id").distinct().count()
+    assert run["seed"] == 7 and run["n_valid_users"] == -(-users // 4)
+    assert run["n_train_users"] == users - run["n_valid_users"]
+
+
+@pytest.mark.parametrize("setting", [{"k": 0}, {"seed": -1}, {"test_size": 1.0}, {"fill": "nearest"}])
+def test_impossible_settings_are_refused(spark, setting):
+    features = spark.createDataFrame([], "user_id long, product_id long, y int, a double")
+    with pytest.raises(md.UnsupportedParameterError):
+        md.train_evaluate(features, "logreg", **setting)
