@@ -47,6 +47,8 @@ NOTICES = [
      "free and unencumbered software"),
 ]
 AGREEING = 2
+NOTICE = 1 << 40          # a vote is the notice's number times this, plus where it would begin,
+BEFORE = 1_000            # counted from so many words before the text
 BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -115,21 +117,27 @@ def find_licenses(docs: DataFrame, rarity: dict[str, float], text: str = "text")
     df = df.withColumn("base_labels", F.array_sort(F.array_distinct(
         F.transform("_exact", lambda p: F.element_at(labels_of, p)))))
 
-    # Votes: (notice, word number where it would begin), sorted so that equal ones are neighbours.
+    # Votes: a notice and the word number where it would begin, as one number each and sorted,
+    # so that equal ones are neighbours.
     at = F.create_map(*[x for word, found in sorted(postings.items()) for x in (
-        F.lit(word), F.array(*[F.struct(F.lit(n).alias("notice"), F.lit(place).alias("place"))
-                               for n, place in found]))])
+        F.lit(word), F.array(*[F.lit(n * NOTICE + BEFORE - place) for n, place in found]))])
     placed = F.filter(F.transform("_words", lambda w, i: F.struct(w.alias("word"), i.alias("at"))),
                       lambda x: x["word"].isin(sorted(postings)))
     votes = F.flatten(F.transform(placed, lambda x: F.transform(
-        F.element_at(at, x["word"]), lambda p: F.struct(
-            p["notice"].alias("notice"), (x["at"] - p["place"]).alias("begin")))))
+        F.element_at(at, x["word"]), lambda notice: notice + x["at"])))
     promising = F.arrays_overlap("_words", F.array(*[F.lit(w) for w in rarest]))
-    df = df.withColumn("_votes", F.when(promising, F.array_sort(votes)).otherwise(
-        F.array().cast("array<struct<notice:int,begin:int>>")))
-    agreed = F.filter(F.zip_with("_votes", F.expr(f"slice(_votes, {AGREEING}, size(_votes))"),
-                                 lambda a, b: F.when(a == b, a)), lambda x: x.isNotNull())
-    df = df.withColumn("_agreed", F.array_distinct(agreed))
+    df = df.withColumn("_votes", F.when(promising, F.sort_array(votes)).otherwise(
+        F.array().cast("array<long>")))
+    # Where each run of equal votes begins; up to the next one they are counted.
+    changes = F.zip_with("_votes", F.concat(F.array(F.lit(-1)), "_votes"), lambda v, earlier: F.when(
+        v != earlier, v))
+    df = df.withColumn("_firsts", F.filter(F.transform(changes, lambda v, i: F.struct(
+        v.alias("vote"), i.alias("at"))), lambda x: x["vote"].isNotNull()))
+    counted = F.zip_with("_firsts", F.expr("slice(_firsts, 2, size(_firsts))"), lambda a, b: F.struct(
+        F.floor(a["vote"] / NOTICE).cast("int").alias("notice"),
+        (a["vote"] % NOTICE - BEFORE).cast("int").alias("begin"),
+        (F.coalesce(b["at"], F.size("_votes")) - a["at"]).alias("n")))
+    df = df.withColumn("_agreed", F.filter(counted, lambda x: x["n"] >= AGREEING))
 
     phrases = F.array(*[F.lit(phrase) for _, _, phrase in NOTICES])
     starts = F.array(*[F.lit(f" {notice} ".split(f" {phrase} ")[0].count(" "))
@@ -143,8 +151,7 @@ def find_licenses(docs: DataFrame, rarity: dict[str, float], text: str = "text")
         return (begin >= 0) & (F.array_join(there, " ") == phrase)
 
     df = df.withColumn("_notices", F.filter("_agreed", confirmed))
-    share = F.transform("_notices", lambda x: F.size(
-        F.filter("_votes", lambda v: v == x)) / F.get(sizes, x["notice"]))
+    share = F.transform("_notices", lambda x: x["n"] / F.get(sizes, x["notice"]))
     last = F.try_element_at("_gaps", F.lit(-1))
     return df.select(
         *[F.col(f"_row.`{c}`") for c in docs.columns if c not in added],

@@ -19,7 +19,7 @@ import re
 from array import array
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -34,6 +34,7 @@ CAPACITY = 2048
 ROUNDS = 200
 FILLED = 0.999
 CACHED_WORDS = 1 << 17
+LONG_SPACE = 100_000
 SALTS = 64
 ROWS = 256                # documents turned into Python strings at a time
 ARRAY_BYTES = 4 << 20
@@ -65,11 +66,14 @@ class TextEncoder:
     library gives: where a text holds the string of an added token, such as
     ``<|endoftext|>``, that token's id stands, and the text around it is
     encoded apart. A space before a visible character always starts a new
-    part, so words can be looked up one by one.
+    part, so words can be looked up one by one. Texts with white space of more
+    than ``LONG_SPACE`` characters in a row, on which the quicker encoder fails,
+    go to the library itself.
     """
 
     def __init__(self, path: str) -> None:
         import tiktoken
+        self._path = path
         with open(path, encoding="utf-8") as f:
             model = json.load(f)
         self._added = {t["content"]: array("I", [t["id"]]).tobytes() for t in model["added_tokens"]}
@@ -86,7 +90,15 @@ class TextEncoder:
                                            special_tokens={})
         self._words = _WordIds(self._encode)
 
+    @cached_property
+    def _library(self):
+        from tokenizers import Tokenizer
+        return Tokenizer.from_file(self._path)
+
     def _encode(self, text: str) -> bytes:
+        if len(text) > LONG_SPACE and any(m.end() - m.start() > LONG_SPACE
+                                          for m in re.finditer(r"\s+", text)):
+            return array("I", self._library.encode(text, add_special_tokens=False).ids).tobytes()
         return array("I", self._encoding.encode_ordinary(text)).tobytes()
 
     def encode(self, text: str) -> bytes:

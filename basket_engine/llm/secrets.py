@@ -177,9 +177,21 @@ def find_secrets(docs: DataFrame, ratios: list[float], text: str = "text",
         df = df.withColumn(f"_{kind}", ranked(long_enough(f"_{kind}", least), kind))
     df = _spans(df, "_t", "_tokens", TOKEN, 0)
     df = df.withColumn("_fixed", F.concat(*[F.col(f"_{k}") for k in PATTERNS]))
-    free = lambda x: ~F.exists("_fixed", lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"]))
-    added = ranked(F.filter("_tokens", lambda x: (mean_ratio(x["value"], ratios) >= min_ratio)
-                            & free(x)), MODEL_KIND)
+    df = df.withColumn("_tokens", F.filter("_tokens", lambda x: mean_ratio(x["value"], ratios)
+                                           >= min_ratio))
+    # Each block of tokens is compared only with the fixed matches that reach into its stretch.
+    df = df.withColumn("_blocks", F.transform(
+        F.sequence(F.lit(0), F.floor((F.size("_tokens") - 1) / BLOCK).cast("int")),
+        lambda b: F.slice("_tokens", b * BLOCK + 1, BLOCK)))
+    overlap = lambda y, start, end: (y["start"] < end) & (start < y["end"])
+    df = df.withColumn("_near", F.when(F.size("_tokens") > 0, F.transform("_blocks", lambda p: F.struct(
+        p.alias("tokens"), F.filter("_fixed", lambda y: overlap(
+            y, F.get(p, F.lit(0))["start"], F.element_at(p, -1)["end"])).alias("fixed")))))
+    free = F.flatten(F.transform("_near", lambda block: F.filter(
+        block["tokens"], lambda x: ~F.exists(
+            block["fixed"], lambda y: overlap(y, x["start"], x["end"])))))
+    added = F.when(F.size("_tokens") > 0, ranked(free, MODEL_KIND)).otherwise(
+        F.filter("_fixed", lambda x: F.lit(False)))
     names = F.array(*[F.lit(k) for k in kinds])
     return df.select(*others, F.transform(
         F.array_sort(F.concat("_fixed", added)), lambda x: F.struct(

@@ -1,6 +1,7 @@
 import datetime
 import random
 import re
+import time
 
 from basket_engine.llm import licenses, url_lists
 
@@ -79,3 +80,13 @@ def test_a_short_notice_is_found_whatever_the_other_documents_hold(spark):
         got = found(spark, ["License: CC0 1.0", "The MIT License"] + others)
         assert got[0]["labels"] == ["cc0"] and got[1]["labels"] == ["mit"]
         assert 0 < got[0]["score"] < 1 and all(not got[i]["labels"] for i in got if i > 1)
+
+
+def test_texts_with_very_many_notices(spark):
+    """A collection of third-party notices, made up for the test, takes seconds."""
+    texts = ["Released under the MIT License. " * 50_000, "Licensed under CC BY-NC 4.0. " * 5_000]
+    started = time.monotonic()
+    got = found(spark, texts)
+    assert time.monotonic() - started < 60
+    assert got[0]["labels"] == ["mit"] and got[0]["score"] == 1 and got[0]["n_words"] == 250_000
+    assert got[1]["labels"] == ["cc-by", "cc-by-nc"] and got[1]["n_base"] == 5_000

@@ -31,6 +31,13 @@ def test_ids_are_those_of_the_tokenizer_library(text):
     assert ids == library_tokenizer().encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("text", [" " * 2_000_000 + "x", "a" + "\n" * 2_000_000, "b \t" * 5 + "\r" * 1_500_000])
+def test_very_long_white_space_is_encoded(text):
+    encoder = packing.text_encoder(packing.default_tokenizer())
+    ids = np.frombuffer(encoder.encode(text), "<u4").tolist()
+    assert ids == library_tokenizer().encode(text, add_special_tokens=False).ids
+
+
 def test_pieces_join_to_the_whole_text(spark, tokenizer):
     texts = [None, "", "a b c", "some words " * 40, "<|endoftext|>"]
     rows = packing.token_pieces(spark.createDataFrame(list(enumerate(texts)), SCHEMA),
