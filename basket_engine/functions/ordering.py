@@ -5,8 +5,10 @@ rows that come before it (and itself) in a given order, optionally per group.
 It works in two levels so that no task sees more than one bucket:
 
 1. approximate quantiles of the order column cut each group into at least
-   128, and twice as many as there are shuffle partitions, order-preserving buckets (the cut table has at most
-   groups x buckets values; it is broadcast);
+   128, and twice as many as there are shuffle partitions, order-preserving
+   buckets (the cut table has at most groups x buckets values; it is broadcast).
+   A row is compared with every so-manieth cut first and then only with those
+   in between, so its cost grows with the square root of the buckets;
 2. each bucket is totalled, and the small table of bucket totals is
    prefix-summed per group;
 3. a window partitioned by (group, bucket) adds the running part inside the
@@ -17,6 +19,8 @@ Exact medians, the user holdout and the exact ranking metrics all use it.
 
 from __future__ import annotations
 
+from math import isqrt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,24 +44,19 @@ def ordered_prefix_sums(df: DataFrame, order_col: str, sum_cols, group_cols=(),
     group_cols, tie_break, sum_cols = list(group_cols), list(tie_break), list(sum_cols)
     n_buckets = n_buckets or _bucket_count(df)
     probs = [i / n_buckets for i in range(1, n_buckets)]
-    pct = F.percentile_approx(F.col(order_col), probs, max(10_000, 20 * n_buckets)).alias("_cuts")
-    if group_cols:
-        cuts = df.groupBy(*group_cols).agg(pct)
-        # One row per group, a bounded table: broadcast.
-        joined = df.join(F.broadcast(cuts), group_cols, "inner")
-        cut_col = F.col("_cuts")
-    else:
-        # At most n_buckets - 1 values reach the driver.
-        values = df.agg(pct).first()["_cuts"] or []
-        joined = df
-        cut_col = F.array(*[F.lit(float(v)) for v in sorted(set(values)) if v is not None]
-                          ).cast("array<double>")
+    pct = F.percentile_approx(F.col(order_col).cast("double"), probs, max(10_000, 20 * n_buckets))
+    # One row per group, a bounded table: written out once and broadcast.
+    stride = isqrt(n_buckets) + 1
+    cuts = df.groupBy(*group_cols).agg(F.coalesce(pct, F.array().cast("array<double>")).alias("_cuts"))
+    cuts = cuts.withColumn("_coarse", F.filter("_cuts", lambda x, i: i % stride == stride - 1))
+    joined = (df.join(F.broadcast(cuts), group_cols, "inner") if group_cols
+              else df.crossJoin(F.broadcast(cuts)))  # a single row
     # Bucket = number of cut points at or below the value: order-preserving.
-    bucket = F.size(F.filter(F.coalesce(cut_col, F.array().cast("array<double>")),
-                             lambda x: x <= F.col(order_col).cast("double")))
-    bucketed = joined.withColumn("_bk", bucket)
-    if group_cols:
-        bucketed = bucketed.drop("_cuts")
+    value = F.col(order_col).cast("double")
+    below = lambda found: F.size(F.filter(found, lambda x: x <= value))
+    bucketed = (joined.withColumn("_past", below(F.col("_coarse")) * stride)
+                .withColumn("_bk", F.col("_past") + below(F.slice("_cuts", F.col("_past") + 1, stride)))
+                .drop("_cuts", "_coarse", "_past"))
     keys = group_cols + ["_bk"]
     totals = bucketed.groupBy(*keys).agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
     before = Window.partitionBy(*group_cols).orderBy("_bk").rowsBetween(

@@ -23,7 +23,7 @@ or target orders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basket_engine.functions.columns import not_nan
@@ -297,6 +297,52 @@ def feature_table(orders: DataFrame, prior_lines: DataFrame, train_lines: DataFr
                                   materialize))
 
 
+def earlier_baskets(orders: DataFrame, shift: int) -> DataFrame:
+    """The orders as they stood ``shift`` history orders ago: each shopper's
+    ``shift``-th newest one is the target, only older ones are history.
+
+    Newest is the highest order number, ties by order id. Shoppers with fewer
+    history orders have no target.
+    """
+    newest = Window.partitionBy("user_id").orderBy(F.col("order_number").desc(), F.col("order_id").desc())
+    return (history_orders(orders).withColumn("_age", F.row_number().over(newest))
+            .filter(F.col("_age") >= shift)
+            .withColumn("eval_set", F.when(F.col("_age") == shift, TRAIN).otherwise(PRIOR))
+            .drop("_age"))
+
+
+def timing_features(orders: DataFrame, prior_lines: DataFrame, recent: int = 5) -> DataFrame:
+    """When each shopper buys each product of their history.
+
+    (user_id, product_id, days_since_last, mean_days_between, share_all,
+    share_last_5, weekend_share): days from the last purchase to the shopper's
+    last order, mean days between purchases (NULL for a single one), the share
+    of all orders and of the ``recent`` last ones that hold the product, and the
+    share of purchases on a weekend day (0 or 6). Unknown gaps count as no days.
+    """
+    days = F.col("days_since_prior_order")
+    gap = F.when(~F.isnan(days) & (F.abs(days) != float("inf")), days).otherwise(0.0)
+    shopper = Window.partitionBy("user_id")
+    in_order = shopper.orderBy("order_number", "order_id")
+    upto = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    dated = history_orders(orders).select(
+        "order_id", "user_id", F.sum(gap).over(upto).alias("day"),
+        F.row_number().over(in_order).alias("place"), F.count(F.lit(1)).over(shopper).alias("n_orders"),
+        F.col("order_dow").isin(0, 6).alias("weekend"))
+    dated = dated.withColumn("last_day", F.last("day").over(shopper.orderBy("place").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)))
+    bought = prior_lines.select("order_id", "product_id").distinct().join(dated.hint("merge"), "order_id")
+    n = F.count(F.lit(1))
+    first, last = F.min_by("day", "place"), F.max_by("day", "place")
+    return bought.groupBy("user_id", "product_id").agg(
+        (F.first("last_day") - last).alias("days_since_last"),
+        F.when(n > 1, (last - first) / (n - 1)).alias("mean_days_between"),
+        (n / F.first("n_orders")).alias("share_all"),
+        (F.count_if(F.col("place") > F.col("n_orders") - recent)
+         / F.least(F.first("n_orders"), F.lit(recent))).alias(f"share_last_{recent}"),
+        F.avg(F.col("weekend").cast("int")).alias("weekend_share"))
+
+
 def all_pairs(orders: DataFrame, prior_lines: DataFrame, train_lines: DataFrame,
               products: DataFrame, max_broadcast_rows: int = 1_000_000,
               materialize: bool = True) -> DataFrame:

@@ -126,7 +126,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str, path: str | None = None)
     path = path or work_dir(spark, f"models/logreg-{uuid.uuid4().hex[:12]}")
     result.model.write().overwrite().save(path)
     fresh = spark.newSession()
-    loaded = PipelineModel.load(path)
+    loaded = PipelineModel.read().session(fresh).load(path)
     valid = result.scored.select("user_id", "product_id")
     rows = feature_table_build(fresh, data_dir).join(valid, ["user_id", "product_id"], "left_semi")
     after = md.score(loaded, rows).select("user_id", "product_id",
