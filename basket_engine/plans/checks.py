@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import json
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from basket_engine.operators import contracts as c
 from basket_engine.operators import quality as qc
+from basket_engine.session import ensure_checkpoint_dir, work_dir
 from basket_engine.sources.tables import INPUT_TABLES, read_tables
 
 log = logging.getLogger(__name__)
@@ -132,17 +134,18 @@ def data_quality_report(spark: SparkSession, data_dir: str,
                         report_path: str | None = None) -> DataFrame:
     """The advisory quality suite: every violation with its severity.
 
-    With ``report_path`` the violations and the summary are also written as
-    one JSON document. A failing verdict only warns; it never stops a build.
+    The violations and the summary are also written as one JSON document at
+    ``report_path``, by default in the session's work folder. A failing verdict only warns; it never stops a build.
     """
     tables = _inputs(spark, data_dir)
-    violations = qc.quality_violations(spark, tables)
+    ensure_checkpoint_dir(spark)
+    violations = qc.quality_violations(spark, tables).checkpoint()  # read by summary and report
     summary = qc.quality_summary(violations, len(tables)).first()
     if summary["status"] == "fail":
         log.warning("data quality verdict: fail (%d high, %d medium)",
                     summary["n_high"], summary["n_medium"])
-    if report_path:
-        write_quality_report(spark, violations, summary.asDict(), report_path)
+    write_quality_report(spark, violations, summary.asDict(),
+                         report_path or work_dir(spark, f"quality/{uuid.uuid4().hex[:12]}"))
     return violations
 
 

@@ -1,3 +1,5 @@
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -113,3 +115,9 @@ def test_a_broken_table_hides_no_other_violation(spark):
                                                 "product_name string, aisle_id long, department_id long")}
     found = {(r["check"], r["dataset"], r["severity"]) for r in quality_violations(spark, tables).collect()}
     assert ("duplicate", "aisles", "high") in found and ("duplicate", "products", "medium") in found
+
+
+def test_quality_report_is_written_as_one_document(spark, odd, tmp_path):
+    found = q.data_quality_report(spark, odd, str(tmp_path / "report")).count()
+    document = json.loads(spark.read.text(str(tmp_path / "report")).first()[0])
+    assert len(document["violations"]) == found > 0 and document["summary"]["status"] in ("pass", "fail")
