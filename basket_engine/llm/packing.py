@@ -3,17 +3,18 @@
 A configuration is a multiset of piece lengths that fits one sequence. The
 linear program that covers the histogram of lengths with as few configurations
 as possible is solved by multiplicative weights: a knapsack over the lengths
-finds the configuration worth most at the current weights, and lengths that it
-covers lose weight. Whole multiples of well-filled configurations are kept where
-that saves sequences, and what remains of the histogram goes in by best fit,
-longest pieces first. All
-this happens on at most ``capacity`` counts; Spark then gives each piece the
-place that the rank of its length decides.
+finds the configurations worth most at the current weights, and lengths that they
+cover lose weight. The configurations are rounded to whole sequences and the
+program is solved again for what is left; the last few pieces, which fill no
+sequence, go in by best fit, longest first. All this happens on at most
+``capacity`` counts; Spark then gives each piece the place that the rank of its
+length decides.
 """
 
 from __future__ import annotations
 
 import json
+import math
 import os
 import re
 from array import array
@@ -31,11 +32,12 @@ from basket_engine.session import ensure_checkpoint_dir
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 CAPACITY = 2048
-ROUNDS = 200
-FILLED = 0.999
+ROUNDS = 30
+STEP = 0.3                # how fast covered lengths lose value
+NEARLY_BEST = 0.98
 CACHED_WORDS = 1 << 17
 LONG_SPACE = 100_000
-SALTS = 64
+SALTS, FULL_SALTS = 64, 4096  # groups in which pieces of one length are numbered
 ROWS = 256                # documents turned into Python strings at a time
 ARRAY_BYTES = 4 << 20
 # How byte-level BPE vocabularies part a text before merging bytes.
@@ -168,25 +170,32 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int =
             .withColumnRenamed("row_id", row_id))
 
 
-def _worth_most(values: np.ndarray, lengths: np.ndarray, capacity: int) -> Counter:
-    """Knapsack by dynamic programming: the configuration of greatest total value."""
+def _knapsack(values: np.ndarray, lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """Greatest total value for every room up to ``capacity``, and the piece to put in first.
+
+    Of pieces equally good the longest goes first; -1 leaves a token of the room empty.
+    """
     best, choice = np.zeros(capacity + 1), np.full(capacity + 1, -1)
     fitting = np.searchsorted(lengths, np.arange(capacity + 1), side="right")
     for room in range(1, capacity + 1):
         best[room] = best[room - 1]
         n = fitting[room]
         if n:
-            totals = best[room - lengths[:n]] + values[:n]
+            totals = (best[room - lengths[:n]] + values[:n])[::-1]
             i = int(totals.argmax())
             if totals[i] > best[room]:
-                best[room], choice[room] = totals[i], i
-    found, room = Counter(), capacity
+                best[room], choice[room] = totals[i], n - 1 - i
+    return best, choice
+
+
+def _contents(choice: np.ndarray, lengths: np.ndarray, room: int) -> Counter:
+    """The pieces that the knapsack puts into ``room``."""
+    found = Counter()
     while room > 0:
-        if choice[room] < 0:
-            room -= 1
-        else:
-            found[int(lengths[choice[room]])] += 1
-            room -= int(lengths[choice[room]])
+        length = int(lengths[choice[room]]) if choice[room] >= 0 else 0
+        if length:
+            found[length] += 1
+        room -= length or 1
     return found
 
 
@@ -194,21 +203,27 @@ def fractional_cover(histogram: dict[int, int], capacity: int,
                      rounds: int = ROUNDS) -> dict[tuple, float]:
     """Configurations and how often to use each, which together cover the histogram.
 
-    A configuration is a tuple of (length, times), longest first.
+    A configuration is a tuple of (length, times), longest first. At first a piece
+    is worth its length, so that full sequences are worth most. One knapsack a round
+    then gives the best configuration around every length; those worth nearly as
+    much as the best of all are used, and what they cover loses value.
     """
     lengths = np.array(sorted(histogram))
     needed = np.array([histogram[int(x)] for x in lengths], float)
     place = {int(x): i for i, x in enumerate(lengths)}
     covered, used = np.zeros(len(lengths)), Counter()
-    step = 4 * np.log(len(lengths) + 1)
     for _ in range(rounds):
         share = covered / needed
-        weights = np.exp(-step * (share - share.min()))
-        config = _worth_most(weights / needed, lengths, capacity)
-        times = min(needed[place[x]] / n for x, n in config.items()) / 4
-        for x, n in config.items():
-            covered[place[x]] += n * times
-        used[tuple(sorted(config.items(), reverse=True))] += times
+        values = lengths / capacity * np.exp(-STEP * (share - share.min()))
+        best, choice = _knapsack(values, lengths, capacity)
+        worth = values + best[capacity - lengths]
+        for i in np.flatnonzero(worth >= NEARLY_BEST * best[capacity]):
+            config = _contents(choice, lengths, capacity - int(lengths[i]))
+            config[int(lengths[i])] += 1
+            times = min(needed[place[x]] / n for x, n in config.items()) / rounds
+            for x, n in config.items():
+                covered[place[x]] += n * times
+            used[tuple(sorted(config.items(), reverse=True))] += times
     least = (covered / needed).min()
     scale = 1 / least if least >= 1 else 1.0
     return {config: times * scale for config, times in used.items()}
@@ -241,37 +256,54 @@ def _best_fit(left: dict[int, int], capacity: int) -> Counter:
     return done
 
 
-def plan_sequences(histogram: dict[int, int], capacity: int = CAPACITY) -> list[tuple[tuple, int]]:
-    """Configurations with whole numbers of sequences that hold exactly the histogram."""
-    pieces = {x: n for x, n in histogram.items() if 0 < x < capacity and n}
-    full = Counter({((capacity, 1),): histogram[capacity]} if histogram.get(capacity) else {})
-    if not pieces:
-        return sorted(full.items())
-    left, plan = dict(pieces), Counter()
-    for config, times in sorted(fractional_cover(pieces, capacity).items(), key=lambda x: -x[1]):
-        if sum(x * n for x, n in config) < FILLED * capacity:
-            continue
-        whole = min([int(times), *[left[x] // n for x, n in config]])
-        if whole:
-            plan[config] += whole
-            for x, n in config:
-                left[x] -= n * whole
-    plan += _best_fit({x: n for x, n in left.items() if n}, capacity)
-    # Rounded down to nothing, the program leaves everything to best fit.
-    plan = min(plan, _best_fit(pieces, capacity), key=lambda p: sum(p.values()))
-    return sorted((full + plan).items())
+def _filled(config: tuple) -> int:
+    return sum(length * n for length, n in config)
+
+
+def plan_sequences(histogram: dict[int, int],
+                   capacity: int = CAPACITY) -> tuple[Counter, Counter]:
+    """Configurations with whole numbers of sequences that hold exactly the histogram:
+    those of the program, and those of the pieces that it leaves over.
+
+    Each of the program's fullest configurations is used as often as it wants,
+    rounded up, while its pieces last. The program is then solved again for the
+    rest, until none is as full as at first. What is left goes in by best fit, from
+    the solution on after which that takes the fewest sequences.
+    """
+    left = {x: n for x, n in histogram.items() if 0 < x < capacity and n}
+    plan = Counter({((capacity, 1),): histogram[capacity]} if histogram.get(capacity) else {})
+    found, fullest, fewest = (plan, Counter()), 0, math.inf
+    while left:
+        cover = fractional_cover(left, capacity)
+        fullest = fullest or max(map(_filled, cover))
+        before, plan = plan.total(), plan.copy()
+        for config, times in sorted(cover.items(), key=lambda x: -x[1]):
+            whole = min([math.ceil(times), *[left[x] // n for x, n in config]])
+            if whole and _filled(config) == fullest:
+                plan[config] += whole
+                for x, n in config:
+                    left[x] -= n * whole
+        if plan.total() == before:
+            break
+        left = {x: n for x, n in left.items() if n}
+        rest = _best_fit(left, capacity)
+        if plan.total() + rest.total() <= fewest:
+            found, fewest = (plan, rest), plan.total() + rest.total()
+    return found
 
 
 def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, row_id: str = "doc_id") -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces by their ``length``.
 
     Every sequence is filled from offset 0 without gaps and holds at most
-    ``capacity``. Other columns pass through, so keep large ones out and join
-    them later by (row_id, piece). Repeated rows get places of their own. An
+    ``capacity``. Other columns pass through; each is written and shuffled once,
+    so leave out those that nobody needs. Repeated rows get places of their own. An
     empty table gives an empty result.
     """
     ensure_checkpoint_dir(pieces.sparkSession)
-    rows = pieces.withColumn("_salt", F.pmod(F.xxhash64(row_id, "piece"), F.lit(SALTS))).checkpoint()
+    # Long documents are mostly pieces of full length.
+    salts = F.when(F.col("length") == capacity, FULL_SALTS).otherwise(SALTS)
+    rows = pieces.withColumn("_salt", F.pmod(F.xxhash64(row_id, "piece"), salts)).checkpoint()
     counts = rows.groupBy("length", "_salt").count()
     before = Window.partitionBy("length").orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_before", F.coalesce(F.sum("count").over(before), F.lit(0)))
@@ -280,7 +312,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, row_id: str = "doc
 
     # For each length, by rank of the piece: where runs of equal configurations begin.
     runs, used, sequence = [], Counter(), 0
-    for config, times in plan_sequences(histogram, capacity):
+    for config, times in sorted(sum(plan_sequences(histogram, capacity), Counter()).items()):
         at = 0
         for length, each in config:
             runs.append((length << 44 | used[length], sequence, at, each))

@@ -80,15 +80,19 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
                                            _table(spark, data_dir, "benchmark"))
 
 
+def _checked_pieces(docs: DataFrame) -> DataFrame:
+    return packing.token_pieces(docs).withColumn("ids_crc32", F.crc32("ids"))
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place of every document's tokens in sequences of 2,048."""
-    return pack(_documents(spark, data_dir))
+    """Place and checksum of every document's tokens in sequences of 2,048."""
+    return packing.place_pieces(_checked_pieces(_documents(spark, data_dir)).drop("ids"))
 
 
 def pack(docs: DataFrame) -> DataFrame:
-    """Tokenize, checksum and place documents; the ids themselves are not kept."""
-    pieces = packing.token_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.place_pieces(pieces)
+    """The same for any documents, with the token ids of every piece in ``ids``,
+    as little-endian 32-bit numbers."""
+    return packing.place_pieces(_checked_pieces(docs))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,6 @@
 import random
+import zlib
+from collections import Counter
 from functools import lru_cache
 
 import numpy as np
@@ -7,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from basket_engine.llm import packing
+from basket_engine.llm import packing, queries
 
 SCHEMA = "doc_id long, text string"
 
@@ -92,3 +94,38 @@ def test_cover_holds_the_histogram():
     for length, needed in {60: 5, 40: 5, 30: 2}.items():
         assert sum(dict(c).get(length, 0) * n for c, n in cover.items()) >= 0.9 * needed
     assert all(sum(x * n for x, n in c) <= 100 for c in cover)
+
+
+def test_the_program_places_most_pieces_of_many_lengths():
+    rng = random.Random(2)
+    histogram = Counter(min(int(rng.expovariate(1 / 150)) + 1, 499) for _ in range(5_000))
+    program, rest = packing.plan_sequences(histogram, 500)
+
+    def held(plan):
+        return sum((Counter({x: n * times for x, n in config}) for config, times in plan.items()),
+                   Counter())
+
+    assert held(program) + held(rest) == histogram
+    assert held(rest).total() < 0.2 * histogram.total()
+    assert all(sum(x * n for x, n in config) == 500 for config in program)
+    volume = sum(x * n for x, n in histogram.items())
+    assert program.total() + rest.total() <= volume / 500 + 2
+
+
+def test_pieces_that_fill_no_sequence():
+    assert packing.plan_sequences({37: 7}, 100) == ({((37, 2),): 3}, {((37, 1),): 1})
+
+
+def test_query_returns_places_and_checksums(spark, tokenizer, tmp_path):
+    texts = [None, "", "a few words", "many more words " * 1_500]
+    spark.createDataFrame(list(enumerate(texts)), SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.packed_documents(spark, str(tmp_path)).collect()
+    expected = set()
+    for i, text in enumerate(texts):
+        ids = np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [0], "<u4")
+        first = len(ids) % 2048 or 2048
+        cuts = [0, *range(first, len(ids) + 1, 2048)]
+        for piece, (start, end) in enumerate(zip(cuts, cuts[1:])):
+            expected.add((i, piece, start, end - start, zlib.crc32(ids[start:end].tobytes())))
+    assert {(r["doc_id"], r["piece"], r["start"], r["length"], r["ids_crc32"]) for r in rows} == expected
+    assert len(rows) == len(expected)

@@ -1,7 +1,10 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from basket_engine.llm import packing
 
 WORDS = "river stone cloud maple ember harbor lantern meadow copper violet thunder willow".split()
 
@@ -39,6 +42,14 @@ def test_run_packs_what_is_left(spark, folder):
     packed = corpus_pipeline.run(spark, folder)
     assert {r["doc_id"] for r in packed.select("doc_id").distinct().collect()} == {
         i for i in range(21) if i != 3}
+    # The packed ids are those of the texts.
+    tokenizer = Tokenizer.from_file(packing.default_tokenizer())
+    texts = {r["doc_id"]: r["text"]
+             for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    ids = {}
+    for r in packed.orderBy("doc_id", "piece").collect():
+        ids.setdefault(r["doc_id"], []).extend(np.frombuffer(r["ids"], "<u4").tolist())
+    assert ids == {i: tokenizer.encode(texts[i], add_special_tokens=False).ids + [0] for i in ids}
 
 
 def test_documents_stay_when_none_has_a_language(spark, folder):
