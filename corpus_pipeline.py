@@ -65,7 +65,10 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Give the tokens of every document a place in sequences of 2,048."""
+    """Give the tokens of every document a place in sequences of 2,048.
+
+    Sorted by ``sequence_id`` and ``offset``, the column ``ids`` (little-endian
+    32-bit numbers) is the text to train on."""
     return queries.pack(docs)
 
 
