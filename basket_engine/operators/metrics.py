@@ -16,6 +16,10 @@ map task.
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -222,6 +226,50 @@ def baseline_order_f1(features: DataFrame, k: int = 10) -> DataFrame:
                                         F.count(F.lit(1)).alias("n_users"))
 
 
+def expected_f1(chances: np.ndarray) -> np.ndarray:
+    """Expected F1 of the first 1, 2, ... products when each is bought
+    independently with its chance, from the exact distributions of the counts.
+
+    Time grows with the square of the number of products. The distributions of
+    hits are kept at the start of every block only and worked out again inside it.
+    """
+    n, block = len(chances), math.isqrt(len(chances)) + 1
+    starts, hits = [], np.ones(1)
+    for first in range(0, n, block):
+        starts.append(hits)
+        for p in chances[first:first + block]:
+            hits = np.convolve(hits, [1 - p, p])
+    # At index a - 1: the mean of 1 / (a + purchases among the products not chosen).
+    inverse, expected = 1 / np.arange(1.0, 2 * n + 2), np.empty(n)
+    for first, hits in zip(range(0, n, block)[::-1], starts[::-1]):
+        inside = [hits]
+        for p in chances[first:first + block]:
+            inside.append(np.convolve(inside[-1], [1 - p, p]))
+        for size in range(first + len(inside) - 1, first, -1):
+            found = inside[size - first] * np.arange(size + 1)
+            expected[size - 1] = 2 * found @ inverse[size - 1:2 * size]
+            p = chances[size - 1]
+            inverse = p * inverse[1:2 * size] + (1 - p) * inverse[:2 * size - 1]
+    return expected
+
+
+def best_f1_baskets(scored: DataFrame) -> DataFrame:
+    """Mark in ``chosen`` the products that make each shopper's best basket.
+
+    It holds the n highest-scored products (ties to the lower product_id), where
+    n, at least 1, promises the highest F1 if scores are real chances. A task
+    holds one shopper's products at a time, at most the catalogue.
+    """
+    def choose(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["score", "product_id"], ascending=[False, True])
+        size = expected_f1(rows["score"].to_numpy()).argmax() + 1
+        return rows.assign(chosen=np.arange(len(rows)) < size)
+
+    return (scored.select("user_id", "product_id", "y", "score").groupBy("user_id")
+            .applyInPandas(choose, "user_id long, product_id long, y int, score double, "
+                                   "chosen boolean"))
+
+
 def order_f1_k_sweep(scored: DataFrame, max_k: int = 20) -> DataFrame:
     """Order-F1 and mean hits for k = 1..max_k from one top-max_k ranking."""
     top = top_k_per_user(scored, max_k)

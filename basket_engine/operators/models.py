@@ -127,6 +127,51 @@ def deterministic_layout(df: DataFrame, n_partitions: int,
     return df.repartition(n_partitions, *keys).sortWithinPartitions(*keys)
 
 
+def training_rows(rows: DataFrame, params: dict, n_partitions: int | None = None) -> DataFrame:
+    """Rows laid out for the learner, with class weights if the settings ask for them.
+
+    Raises TrainingSetError when there are too few or only one class."""
+    n_partitions = n_partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    train = deterministic_layout(rows, n_partitions)
+    if params.get("balanced"):
+        train = pp.with_balanced_weights(train)
+        train = train.sortWithinPartitions("user_id", "product_id")
+    train = train.checkpoint(eager=True)
+    check = training_set_check(train).first()
+    if not check["passed"]:
+        raise TrainingSetError(f"training side has {check['n_rows']} rows and "
+                               f"{check['n_classes']} classes; need 100 rows and 2 classes")
+    return train
+
+
+def fit_classifier(train: DataFrame, model: str, params: dict, numeric: list[str],
+                   categorical: list[str], seed: int = 42, fill: str = "median"):
+    """Fit preprocessing and classifier on all given rows: (model, preprocessing, number of rows)."""
+    fitted = pp.fit_preprocessing(train, numeric, categorical, fill)
+    n_train = train.count()
+    clf = build_classifier(model, params, n_weight=n_train, seed=seed)
+    return pp.preprocessing_pipeline(fitted, clf).fit(train), fitted, n_train
+
+
+def backtest(earlier: DataFrame, later: DataFrame, k: int = 10) -> DataFrame:
+    """How well the logistic regression fitted on ``earlier`` feature rows ranks
+    the ``later`` ones: one row, with the Order-F1 of each shopper's ``k`` most
+    bought products beside the model's."""
+    params = resolve_params("logreg")
+    numeric, categorical = pp.assign_roles(earlier)
+    fitted, _, n_train = fit_classifier(training_rows(earlier, params), "logreg", params, numeric,
+                                        categorical)
+    scored = score(fitted, later, ("user_id", "product_id", "y", "times_bought")).checkpoint()
+    most_bought = scored.withColumn("score", F.col("times_bought").cast("double"))
+    return (m.roc_auc(scored).select("roc_auc")
+            .crossJoin(scored.agg(F.count(F.lit(1)).alias("n_test"), F.avg("y").alias("positive_rate")))
+            .crossJoin(m.order_f1_at_k(scored, k))
+            .crossJoin(m.order_f1_at_k(most_bought, k).select(
+                F.col("order_f1_topk").alias("baseline_order_f1")))
+            .select(F.lit(n_train).cast("long").alias("n_train"), "n_test", "n_users", "positive_rate",
+                    "roc_auc", "order_f1_topk", "baseline_order_f1"))
+
+
 @dataclass
 class RunResult:
     record: dict
@@ -159,23 +204,11 @@ def train_evaluate(features: DataFrame, model: str = "logreg", preset: str = "fu
     numeric, categorical = pp.assign_roles(features)
     split = split if split is not None else pp.user_group_split(features, test_size, seed)
     sided = pp.with_side(features, split)
-    n_partitions = n_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    train = deterministic_layout(sided.filter(F.col("side") == "train").drop("side"),
-                                 n_partitions)
-    if params.get("balanced"):
-        train = pp.with_balanced_weights(train)
-        train = train.sortWithinPartitions("user_id", "product_id")
-    train = train.checkpoint(eager=True)
     valid = sided.filter(F.col("side") == "valid").drop("side")
-    check = training_set_check(train).first()
-    if not check["passed"]:
-        raise TrainingSetError(f"training side has {check['n_rows']} rows and "
-                               f"{check['n_classes']} classes; need 100 rows and 2 classes")
+    train = training_rows(sided.filter(F.col("side") == "train").drop("side"), params, n_partitions)
     started = time.perf_counter()
-    fitted = pp.fit_preprocessing(train, numeric, categorical, fill)
-    n_train = check["n_rows"]
-    clf = build_classifier(model, params, n_weight=n_train, seed=seed)
-    pipeline_model = pp.preprocessing_pipeline(fitted, clf).fit(train)
+    pipeline_model, fitted, n_train = fit_classifier(train, model, params, numeric, categorical, seed,
+                                                     fill)
     train_secs = time.perf_counter() - started
     scored = score(pipeline_model, valid).checkpoint(eager=True)
     metrics = m.evaluation_summary(scored, k=k, t=0.5).first().asDict()

@@ -1,3 +1,6 @@
+from itertools import product
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,3 +84,44 @@ def test_nothing_predicted_and_nothing_bought_is_right(spark):
                                            "times_bought long, prod_cnt long")
     got = {r["baseline"]: tuple(r)[1:] for r in m.baseline_order_f1(features, k=1).collect()}
     assert got == {"last_basket": (1.0, 0.5, 2), "most_bought": (0.5, 1.0, 2), "most_popular": (0.5, 1.0, 2)}
+
+
+def test_expected_f1_is_the_mean_over_all_outcomes():
+    for chances in ([0.3], [0.9, 0.5, 0.5, 0.1, 0.0], [1.0, 0.7, 0.6, 0.2, 0.2, 0.1, 0.05, 0.01]):
+        plain = np.zeros(len(chances))
+        for bought in product([0, 1], repeat=len(chances)):
+            chance = np.prod([p if b else 1 - p for p, b in zip(chances, bought)])
+            plain += [chance * 2 * sum(bought[:n]) / (n + sum(bought)) for n in range(1, len(chances) + 1)]
+        assert np.allclose(m.expected_f1(np.array(chances)), plain, atol=1e-12)
+
+
+def test_best_baskets_take_ties_by_product(spark):
+    rows = [(1, 9, 1, 0.8), (1, 3, 0, 0.8), (1, 4, 0, 0.01), (2, 5, 0, 0.0), (2, 4, 0, 0.0)]
+    got = m.best_f1_baskets(spark.createDataFrame(rows, "user_id long, product_id long, y int, score double"))
+    assert {(r["user_id"], r["product_id"]) for r in got.filter("chosen").collect()} == {(1, 3), (1, 9), (2, 4)}
+    assert got.count() == 5
+
+
+def test_right_sized_baskets_beat_ten_products(spark, sf001):
+    got = q.right_sized_baskets(spark, sf001).toPandas()
+
+    def mean_f1(chosen):
+        n = got.assign(n=chosen, hits=chosen * got["y"]).groupby("user_id")[["n", "hits", "y"]].sum()
+        return (2 * n["hits"] / (n["n"] + n["y"])).mean()
+
+    ranks = got.sort_values(["score", "product_id"], ascending=[False, True]).groupby("user_id").cumcount()
+    assert mean_f1(got["chosen"]) > mean_f1(ranks.reindex(got.index) < 10) + 0.02
+
+
+def test_backtest_reports_every_shift(spark, sf0001):
+    got = {r["shift"]: r for r in q.rolling_backtest(spark, sf0001).collect()}
+    assert set(got) == {0, 1, 2}
+    newest = feature_table_build(spark, sf0001).toPandas()
+    assert got[0]["n_test"] == len(newest) and got[0]["n_users"] == newest["user_id"].nunique()
+    assert got[1]["n_test"] == got[0]["n_train"] and got[2]["n_test"] == got[1]["n_train"]
+    assert got[0]["positive_rate"] == pytest.approx(newest["y"].mean())
+    top = newest.sort_values(["times_bought", "product_id"], ascending=[False, True]).groupby("user_id").head(10)
+    hits, size = top.groupby("user_id")["y"].sum(), top.groupby("user_id").size()
+    f1 = 2 * hits / (size + newest.groupby("user_id")["y"].sum())
+    assert got[0]["baseline_order_f1"] == pytest.approx(f1.mean())
+    assert all(r["roc_auc"] >= 0.7 for r in got.values())
