@@ -1,7 +1,7 @@
 import pytest
 
 from basket_engine.operators import buying_patterns as bp
-from basket_engine.operators.features import timing_features
+from basket_engine.operators.features import earlier_baskets, pair_history, timing_features
 from basket_engine.plans import build_jobs, patterns
 from basket_engine.plans.sql_statements import sql_statement
 
@@ -37,3 +37,16 @@ def test_newcomers_get_popular_products_and_nobody_a_known_one(spark):
     got = sorted(map(tuple, bp.suggest_new_products(users, lines, similar, popularity, k=2).collect()))
     assert got == [(1, 4, 1, "similar", 0.25), (2, 2, 1, "similar", 0.75), (2, 3, 2, "popular", 0.0),
                    (3, 1, 1, "popular", 0.0), (3, 2, 2, "popular", 0.0)]
+
+
+def test_lines_of_both_sets_in_one_table_are_read_once(spark):
+    orders = spark.createDataFrame(
+        [(i, 1, "prior", i, 1, 9, 2.0) for i in (1, 2, 3)], "order_id long, user_id long, eval_set string, "
+        "order_number long, order_dow long, order_hour_of_day long, days_since_prior_order double")
+    lines = spark.createDataFrame([(1, 7, 1, 0), (2, 8, 1, 0), (2, 7, 2, 1), (3, 8, 1, 1), (3, 9, 2, 0)],
+                                  "order_id long, product_id long, add_to_cart_order long, reordered long")
+    earlier = earlier_baskets(orders, 1)
+    once, apart = pair_history(earlier, lines, lines), pair_history(earlier, lines, lines.select("*"))
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, apart.collect()))
+    plan = once._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" not in plan
