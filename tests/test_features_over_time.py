@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from basket_engine.operators import buying_patterns as bp
 from basket_engine.operators.features import earlier_baskets, pair_history, timing_features
@@ -50,3 +51,13 @@ def test_lines_of_both_sets_in_one_table_are_read_once(spark):
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, apart.collect()))
     plan = once._jdf.queryExecution().optimizedPlan().toString()
     assert "Union" not in plan
+
+
+def test_purchases_are_worked_out_once_for_suggestions(spark):
+    lines = spark.range(6).select((F.col("id") % 2).alias("user_id"), F.col("id").alias("product_id"))
+    similar = spark.createDataFrame([(0, 1, 0.5)], "product_id long, similar_product_id long, similarity double")
+    popularity = spark.createDataFrame([(i, 1) for i in range(6)], "product_id long, prod_users long")
+    users = spark.createDataFrame([(0,), (1,)], "user_id long")
+    got = bp.suggest_new_products(users, lines, similar, popularity, k=1)
+    assert "Range (" not in got._jdf.queryExecution().optimizedPlan().toString()
+    assert {tuple(r)[:4] for r in got.collect()} == {(0, 1, 1, "similar"), (1, 0, 1, "popular")}
