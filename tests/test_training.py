@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from basket_engine.operators import models as md
 from basket_engine.operators import metrics as m
@@ -83,3 +84,13 @@ def test_impossible_settings_are_refused(spark, setting):
     features = spark.createDataFrame([], "user_id long, product_id long, y int, a double")
     with pytest.raises(md.UnsupportedParameterError):
         md.train_evaluate(features, "logreg", **setting)
+
+
+def test_features_are_trained_from_columnar_files(spark):
+    rows = spark.range(600).select(
+        (F.col("id") % 60).alias("user_id"), F.col("id").alias("product_id"),
+        (F.col("id") % 3 == 0).cast("int").alias("y"), (F.col("id") % 7 / 2).alias("amount"))
+    result = md.train_evaluate(rows, "logreg", overrides={"max_iter": 1})
+    plan = result.valid._jdf.queryExecution().optimizedPlan().toString()
+    assert "parquet" in plan and "Range (" not in plan
+    assert result.record["n_train"] + result.record["n_valid"] == 600
