@@ -159,6 +159,13 @@ def _earlier(strings: list[tuple], window: int, known: _WordHashes) -> Iterator[
                None, None, None)
 
 
+def _unshared(strings: list[tuple]) -> bool:
+    """Whether one document alone has windows with the minimiser of ``strings``.
+
+    Equal windows have equal minimisers, so none of these can repeat elsewhere."""
+    return len(strings) == 1 and strings[0][1] == strings[0][2]
+
+
 def passage_owners(docs: DataFrame, row_id: str = "doc_id", text: str = "text",
                    window: int = WINDOW, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Columns (row_id, first_word, last_word): words that an earlier document's passage covers.
@@ -173,7 +180,7 @@ def passage_owners(docs: DataFrame, row_id: str = "doc_id", text: str = "text",
 
     def sort_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
-        size, last, large, known = 0, None, False, _WordHashes()
+        size, last, begin, large, known = 0, None, 0, False, _WordHashes()
         names = ["digest", "at", "windows", "first_id", "last_id", "one", "two"]
 
         def found() -> Iterator[pa.RecordBatch]:
@@ -188,10 +195,12 @@ def passage_owners(docs: DataFrame, row_id: str = "doc_id", text: str = "text",
             columns = [batch[c].to_pylist() for c in ("minimiser", "words", "first_id", "last_id")]
             for minimiser, *string in zip(*columns):
                 if minimiser != last:
+                    if not large and _unshared(held[begin:]):
+                        size -= len(held.pop()[0])
                     if held and (large or size > bucket_bytes):
                         yield from found()
                         held, size = [], 0
-                    large = False
+                    large, begin = False, len(held)
                 elif size > LARGE_BUCKET * bucket_bytes:
                     large = True
                     yield from found()

@@ -81,3 +81,9 @@ def test_contained_items_of_empty_tables(spark):
     assert decontamination.contained_items(docs, items).count() == 1
     assert decontamination.contained_items(docs.limit(0), items).count() == 0
     assert decontamination.contained_items(docs, items.limit(0)).count() == 0
+
+
+def test_only_windows_that_another_document_may_have_are_compared():
+    assert repeated_passages._unshared([(b"a b c", 4, 4)])
+    assert not repeated_passages._unshared([(b"a b c", 4, 7)])
+    assert not repeated_passages._unshared([(b"a b c", 4, 4), (b"a b d", 4, 4)])
