@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basket_engine.llm.text_batches import portions
+
 UNKNOWN = "und"
 PROFILE_LENGTH = 400
 ROWS_PER_LANGUAGE = 10_000
@@ -63,6 +65,19 @@ def profile(text: str | None, length: int = PROFILE_LENGTH) -> np.ndarray:
     return codes[np.argsort(-counts, kind="stable")[:length]]
 
 
+def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of the n-grams of (lang, text) rows, a bounded portion of text at a time."""
+    for labels, values in portions(batches):
+        by_language: dict[str, list] = {}
+        for label, value in zip(labels, values):
+            by_language.setdefault(label, []).append(value)
+        for label, texts in by_language.items():
+            codes, counts = ngrams(" ".join(texts))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([label] * len(codes)), pa.array(codes.astype(np.int64)),
+                 pa.array(counts)], ["lang", "code", "n"])
+
+
 def train_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang",
                    length: int = PROFILE_LENGTH,
                    rows_per_language: int = ROWS_PER_LANGUAGE) -> dict[str, list[int]]:
@@ -83,18 +98,7 @@ def train_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang",
                            for x in (k, min(grain, -(-grain * rows_per_language // n)))])
     rows = rows.filter(F.pmod(F.xxhash64("text"), F.lit(grain)) < F.element_at(share, F.col("lang")))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            by_language: dict[str, list] = {}
-            for value, label in zip(batch["text"].to_pylist(), batch["lang"].to_pylist()):
-                by_language.setdefault(label, []).append(value)
-            for label, texts in by_language.items():
-                codes, counts = ngrams(" ".join(texts))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([label] * len(codes)), pa.array(codes.astype(np.int64)),
-                     pa.array(counts)], ["lang", "code", "n"])
-
-    total = (rows.mapInArrow(count, "lang string, code long, n long")
+    total = (rows.select("lang", "text").mapInArrow(_count_by_language, "lang string, code long, n long")
              .groupBy("lang", "code").agg(F.sum("n").alias("n")))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "code")
     top = total.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= length)

@@ -1,8 +1,10 @@
 import random
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
-from basket_engine.llm import language
+from basket_engine.llm import language, text_batches
 
 WORDS = {
     "en": "the of and to in that is was he for it with as his on be at by had not".split(),
@@ -54,3 +56,13 @@ def test_long_texts_are_counted_in_parts_without_loss(monkeypatch):
     monkeypatch.setattr(language, "CHUNK", 7)
     parts = language.ngrams(text)
     assert whole[0].tolist() == parts[0].tolist() and whole[1].tolist() == parts[1].tolist()
+
+
+def test_texts_of_a_large_batch_are_counted_in_bounded_portions(monkeypatch):
+    batch = pa.RecordBatch.from_pydict({"lang": ["en", "de"] * 2_000, "text": ["word " * 200] * 4_000})
+    sizes, ngrams = [], language.ngrams
+    monkeypatch.setattr(language, "ngrams", lambda text: sizes.append(len(text)) or ngrams(text))
+    counted = pa.Table.from_batches(language._count_by_language(iter([batch])))
+    assert max(sizes) <= text_batches.CHARACTERS
+    w = counted.filter(pc.equal(counted["code"], ord("w")))
+    assert sum(w["n"].to_pylist()) == 200 * 4_000
