@@ -121,3 +121,13 @@ def test_quality_report_is_written_as_one_document(spark, odd, tmp_path):
     found = q.data_quality_report(spark, odd, str(tmp_path / "report")).count()
     document = json.loads(spark.read.text(str(tmp_path / "report")).first()[0])
     assert len(document["violations"]) == found > 0 and document["summary"]["status"] in ("pass", "fail")
+
+
+def test_orphan_lines_are_counted_by_order_without_a_join(spark):
+    orders = spark.createDataFrame([(1,), (1,), (None,)], "order_id long")
+    prior = spark.createDataFrame([(1,), (1,), (2,), (None,)], "order_id long")
+    found = qc.order_orphans(orders, prior, prior.limit(0))
+    got = {r.table_name: (r.n_lines, r.n_orphan_lines, r.pct_orphan, r.severity) for r in found.collect()}
+    assert got == {"order_products__prior": (4, 2, 50.0, None),
+                   "order_products__train": (0, 0, None, None)}
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
