@@ -86,3 +86,17 @@ def test_rollup_equals_direct_popularity(spark, sf0001):
     rolled = fe.product_popularity(lines).select("product_id", F.col("prod_cnt").alias("c"),
                                                  F.col("prod_users").alias("u"))
     assert sorted(direct.collect()) == sorted(rolled.collect())
+
+
+def test_lines_are_joined_to_orders_without_sorting_them(spark):
+    orders = spark.createDataFrame(
+        [(1, 7, "prior", 1, 0, 9, None), (2, 7, "train", 2, 6, 9, 3.0)],
+        "order_id long, user_id long, eval_set string, order_number long, order_dow long, "
+        "order_hour_of_day long, days_since_prior_order double")
+    lines = spark.createDataFrame([(1, 5, 1, 0), (1, 5, 1, 0)],
+                                  "order_id long, product_id long, add_to_cart_order long, reordered long")
+    for rows in (fe.pair_history(orders, lines, lines.limit(0)), fe.purchase_lines(orders, lines),
+                 fe.timing_features(orders, lines)):
+        assert rows.count() > 0
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "ShuffledHashJoin" in plan
