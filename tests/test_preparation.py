@@ -216,3 +216,9 @@ def test_most_frequent_value_takes_the_smallest_of_ties(spark):
     assert pp.numeric_fills(df, ["a", "b"], "most_frequent") == {"a": -1.0, "b": None}
     with pytest.raises(ValueError):
         pp.numeric_fills(df, ["a"], "nearest")
+
+
+def test_drift_reads_the_rows_once(spark):
+    df = spark.range(10).selectExpr("id AS x", "IF(id < 5, 'train', 'valid') AS side")
+    plan = pp.split_drift(df, ["x"])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Range (") == 1
