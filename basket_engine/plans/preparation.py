@@ -66,7 +66,7 @@ def approx_product_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _numeric(features):
-    return pp.roles_of(pp.column_roles(features))[0]
+    return pp.assign_roles(features)[0]
 
 
 def impute_numeric_median(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +97,7 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-hot vocabulary of every categorical column: categories, counts and slots."""
     f = _features(spark, data_dir)
-    categorical = pp.roles_of(pp.column_roles(f))[1]
+    _, categorical = pp.assign_roles(f)
     return pp.category_counts(f, categorical)
 
 
