@@ -13,7 +13,7 @@ from basket_engine.operators import preprocess as pp
 from basket_engine.operators import profile as pf
 from basket_engine.operators.features import purchase_lines
 from basket_engine.plans.features import feature_table_build, labelled_history
-from basket_engine.session import ensure_checkpoint_dir
+from basket_engine.session import ensure_checkpoint_dir, stored
 from basket_engine.sources.tables import read_tables
 
 SPLIT_SEED = 42
@@ -131,9 +131,9 @@ def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model input vectors of every feature row, preprocessing fitted on the
     training side of the user split: (user_id, product_id, y, features)."""
-    sided = _sided(spark, data_dir)
+    sided = stored(_sided(spark, data_dir))  # read by every step of the fit
     f = sided.drop("side")
-    numeric, categorical = pp.roles_of(pp.column_roles(f))
+    numeric, categorical = pp.assign_roles(f)
     fitted = pp.fit_preprocessing(sided.filter(F.col("side") == "train").drop("side"),
                                   numeric, categorical)
     model = pp.preprocessing_pipeline(fitted).fit(sided.filter(F.col("side") == "train"))

@@ -222,3 +222,10 @@ def test_drift_reads_the_rows_once(spark):
     df = spark.range(10).selectExpr("id AS x", "IF(id < 5, 'train', 'valid') AS side")
     plan = pp.split_drift(df, ["x"])._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Range (") == 1
+
+
+def test_preparation_counts_distinct_values_only_where_a_role_needs_them(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(pp, "column_cardinality", None)
+    assert q.approx_median_impute(spark, sf0001).count() > 0
+    matrix = q.design_matrix(spark, sf0001)
+    assert "Join" not in matrix._jdf.queryExecution().optimizedPlan().toString()  # joined once, stored
