@@ -38,6 +38,14 @@ def test_roundtrip_scores_identically(spark, sf0001, tmp_path):
     assert rows and all(abs(r.score_before - r.score_after) <= 1e-12 for r in rows)
 
 
+def test_roundtrip_builds_the_feature_table_once(spark, sf0001, monkeypatch):
+    builds = []
+    monkeypatch.setattr(q, "feature_table_build",
+                        lambda *a: builds.append(a) or feature_table_build(*a))
+    assert q.model_roundtrip(spark, sf0001).count() > 0
+    assert len(builds) == 1
+
+
 def test_recommendations_from_model(spark, sf0001):
     scored = q.score_candidates(spark, sf0001)
     assert scored.filter("score < 0 OR score > 1").count() == 0
