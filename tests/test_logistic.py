@@ -46,3 +46,12 @@ def test_missing_labels_are_refused(spark, rows):
     broken = rows.selectExpr("nullif(y, 1) AS y", "number", "kind")
     with pytest.raises(ValueError):
         logistic.fit_logistic(broken, fitted)
+
+
+def test_each_pass_hands_python_a_single_column(rows, monkeypatch):
+    widths, totals = [], logistic._totals
+    monkeypatch.setattr(logistic, "_totals",
+                        lambda found, *a: widths.append(len(found.columns)) or totals(found, *a))
+    fitted = pp.fit_preprocessing(rows, ["number", "other"], ["kind"])
+    logistic.fit_logistic(rows, fitted)
+    assert set(widths) == {1}
